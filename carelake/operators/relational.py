@@ -81,3 +81,16 @@ def null_safe_equal_all(left: DataFrame, right: DataFrame, cols: Sequence[str])
         term = left[c].eqNullSafe(right[c])
         cond = term if cond is None else cond & term
     return cond
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = 100_000) -> DataFrame:
+    """Join with ``small`` broadcast only when its measured row count is within max_rows.
+
+    The count is an action on the (already aggregated) small side; beyond the
+    bound the join is left to the planner, where adaptive execution splits
+    skewed partitions of the big side.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on=on, how=how)
+    return big.join(small, on=on, how=how)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.session import cut_lineage
+
 _BIAS = 1 << 62       # maps signed values below 2**62 in magnitude onto non-negative ones
 _DIGIT_BITS = 16
 _SHIFTS = (48, 32, 16, 0)
@@ -42,7 +44,7 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, k: DataFrame) -
             *keys,
             (F.col("_rem") - (F.col("_cum") - F.col("_cnt"))).alias("_rem"),
             (F.shiftleft("_prefix", _DIGIT_BITS).bitwiseOR(F.col("_digit"))).alias("_prefix"))
-        state = state.checkpoint()
+        state = cut_lineage(state)
     return state.select(*keys, (F.col("_prefix") - F.lit(_BIAS)).alias(value))
 
 

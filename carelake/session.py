@@ -59,3 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/carelake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it,
+    unlike a local one, and fixes non-deterministic columns (partition ids,
+    generated ids) for every later use.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

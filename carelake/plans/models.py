@@ -52,32 +52,44 @@ def is_holdout(encounter_id: str = "encounter_id"):
 STAY_FEATURES = ["encounter_type", "hospital_unit", "provider_id"]
 
 
-def stay_length_model(encounters: DataFrame, penalties: tuple[float, ...] = (0.1, 1.0, 10.0, 100.0),
-                      validation_share: float = 0.2) -> DataFrame:
+def stay_length_model(encounters: DataFrame, penalties: tuple[float, ...] = (1.0, 10.0, 100.0),
+                      folds: int = 5, margin: float = 0.005) -> DataFrame:
     """Predict stay length in hours from type, unit and provider; score the held-out stays.
 
     Held-out stays are those whose id ends in 7; the rest train.  Candidates
     are ridge-regularised linear models over one-hot categories and the plain
-    training mean; the candidate with the lowest error on a validation slice
-    of the training stays (chosen by a hash of the id) is refitted on all
-    training stays.  The mean is a candidate, so a model is only used when it
-    beats the mean on data it was not fitted on.
+    training mean.  Each is scored by k-fold cross-validation over the training
+    stays (folds by a hash of the id); a model replaces the mean only when its
+    cross-validated error is lower by more than ``margin`` (relative), so
+    categories without real signal fall back to the mean.  The winner is
+    refitted on all training stays.
     """
     stays = completed_stays(encounters).withColumn("label", hours_between("admit_time", "discharge_time"))
     data = _with_categories(stays.select("encounter_id", "label", *STAY_FEATURES), STAY_FEATURES)
     stages, vecs = _categorical_stages(STAY_FEATURES)
     train = data.filter(~is_holdout())
     encoding = Pipeline(stages=stages + [VectorAssembler(inputCols=vecs, outputCol="features")]).fit(train)
-    encoded = cut_lineage(encoding.transform(data).select("encounter_id", "label", "features"))
+    encoded = cut_lineage(encoding.transform(data).select(
+        "encounter_id", "label", "features", F.pmod(F.xxhash64("encounter_id"), F.lit(folds)).alias("_fold")))
     train = encoded.filter(~is_holdout())
-    slot = (F.xxhash64("encounter_id").bitwiseAND(F.lit(1023)) / F.lit(1024.0)) < F.lit(validation_share)
-    fit_part, val_part = train.filter(~slot), train.filter(slot)
-    fit_mean = fit_part.agg(F.avg("label")).first()[0]
-    best_penalty, best_err = None, rmse(val_part.withColumn("_p", F.lit(fit_mean)), "label", "_p")
+
+    def cv_error(penalty: float | None) -> float:
+        total = 0.0
+        for k in range(folds):
+            fit_part, val_part = train.filter(F.col("_fold") != k), train.filter(F.col("_fold") == k)
+            if penalty is None:
+                mean = fit_part.agg(F.avg("label")).first()[0]
+                total += rmse(val_part.withColumn("prediction", F.lit(mean)), "label", "prediction")
+            else:
+                model = LinearRegression(featuresCol="features", labelCol="label", regParam=penalty,
+                                         elasticNetParam=0.0).fit(fit_part)
+                total += rmse(model.transform(val_part), "label", "prediction")
+        return total / folds
+
+    baseline = cv_error(None)
+    best_penalty, best_err = None, baseline * (1.0 - margin)
     for penalty in penalties:
-        model = LinearRegression(featuresCol="features", labelCol="label", regParam=penalty,
-                                 elasticNetParam=0.0).fit(fit_part)
-        err = rmse(model.transform(val_part), "label", "prediction")
+        err = cv_error(penalty)
         if err < best_err:
             best_penalty, best_err = penalty, err
     test = encoded.filter(is_holdout())

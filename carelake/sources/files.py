@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from carelake.plans.entities import Entity
 
+# A quoted empty field ("") is read as this marker and turned back into '' so
+# that it stays distinct from NULL, an empty unquoted field.
+EMPTY_MARKER = "\u0001"
+
 # Dialect of landed CSV files: a header row, double-quote quoting with doubled
 # quotes inside, line breaks allowed inside quoted fields, spaces kept.
 LANDED_CSV_OPTIONS = {
@@ -20,6 +24,7 @@ LANDED_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "emptyValue": EMPTY_MARKER,
     "encoding": "UTF-8",
 }
 
@@ -50,7 +55,7 @@ EXPORT_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "encoding": "UTF-8",
 }
 
@@ -76,7 +81,7 @@ def read_landed_entity(spark: SparkSession, paths: str | Sequence[str], entity:
     """
     raw = spark.read.options(**LANDED_CSV_OPTIONS).csv(paths)
     present = set(raw.columns)
-    cols = [F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c)
+    cols = [_unmark(F.col(f"`{c}`")).alias(c) if c in present else F.lit(None).cast("string").alias(c)
             for c in entity.source_columns]
     return raw.select(
         *cols,
@@ -85,6 +90,10 @@ def read_landed_entity(spark: SparkSession, paths: str | Sequence[str], entity:
     )
 
 
+def _unmark(text):
+    return F.when(text == EMPTY_MARKER, F.lit("")).otherwise(text)
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -102,5 +111,8 @@ def write_csv_export(df: DataFrame, path: str) -> None:
 def read_csv_export(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
     """Read an export back by header name, casting each column to its declared type."""
     raw = spark.read.options(**EXPORT_READ_OPTIONS).csv(path)
-    return raw.select(*[F.col(f"`{c}`").try_cast(t).alias(c) if t != "string" else F.col(f"`{c}`")
-                        for c, t in types.items()])
+    cols = []
+    for c, t in types.items():
+        text = _unmark(F.col(f"`{c}`"))
+        cols.append((text if t == "string" else text.try_cast(t)).alias(c))
+    return raw.select(*cols)

@@ -15,10 +15,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.time import hours_between
+from carelake.operators.sequences import KeySequence
 from carelake.plans.clinical import VITAL_CODES, completed_stays
 from carelake.plans.silver import silver_encounters_of, silver_observations_of
 from carelake.plans.stays import readmissions_30d
@@ -160,12 +161,12 @@ def patient_vital_clusters(observations: DataFrame, k: int = 4, seed: int = 42,
 def readmission_features(encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per completed stay: label, stay length, prior stays and mean vitals of the stay."""
     labels = readmissions_30d(encounters).select("encounter_id", F.col("readmitted").cast("double").alias("label"))
-    stays = completed_stays(encounters)
-    prior = Window.partitionBy("patient_id").orderBy("admit_time", "encounter_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    history = stays.select("encounter_id", "patient_id", "encounter_type", "hospital_unit",
-                           hours_between("admit_time", "discharge_time").alias("stay_hours"),
-                           F.count(F.lit(1)).over(prior).cast("double").alias("prior_stays"))
+    stays = completed_stays(encounters).withColumn("_one", F.lit(1))
+    seq = KeySequence(stays, "patient_id", [F.col("admit_time"), F.col("encounter_id")])
+    history = seq.running_sum(seq.rows, "_one", "_prior", inclusive=False).select(
+        "encounter_id", "patient_id", "encounter_type", "hospital_unit",
+        hours_between("admit_time", "discharge_time").alias("stay_hours"),
+        F.col("_prior").cast("double").alias("prior_stays"))
     obs = observations.filter(F.col("encounter_id").isNotNull() & F.col("observation_value").isNotNull()
                               & F.col("observation_code").isin(*VITAL_CODES))
     vitals = obs.groupBy("encounter_id").pivot("observation_code", list(VITAL_CODES)).agg(F.avg("observation_value"))

@@ -7,10 +7,11 @@ weighted PageRank over hand-offs between consecutive encounters of a patient.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.graph import bipartite_components, pagerank
+from carelake.operators.sequences import KeySequence
 from carelake.plans.silver import silver_encounters_of
 
 
@@ -27,8 +28,9 @@ def handoff_edges(encounters: DataFrame) -> DataFrame:
     """Weighted edges earlier provider -> later provider between consecutive encounters of a patient."""
     enc = encounters.filter(F.col("patient_id").isNotNull() & F.col("provider_id").isNotNull()
                             & F.col("admit_time").isNotNull())
-    w = Window.partitionBy("patient_id").orderBy("admit_time", "encounter_id")
-    pairs = enc.select(F.lag("provider_id").over(w).alias("src"), F.col("provider_id").alias("dst"))
+    seq = KeySequence(enc.select("patient_id", "encounter_id", "admit_time", "provider_id"), "patient_id",
+                      [F.col("admit_time"), F.col("encounter_id")])
+    pairs = seq.previous(seq.rows, "provider_id", "src").select("src", F.col("provider_id").alias("dst"))
     return pairs.filter(F.col("src").isNotNull() & (F.col("src") != F.col("dst"))) \
         .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 

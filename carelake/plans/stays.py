@@ -3,8 +3,9 @@
 These questions relate each encounter to other events of the same patient.
 None of them pairs a patient's encounters with each other: each is answered
 by sorting one union of events per patient and reading running aggregates
-over growing window frames, which Spark evaluates in a single pass
-(O(n) per patient, spilling to disk when a patient's events do not fit).
+along the sorted sequence.  The running aggregates are parallel prefix scans
+(``operators.sequences``), so a patient with a large share of all events is
+spread over many tasks instead of one window.
 
 Readings are far more numerous than encounters and one monitored patient may
 hold a large share of them, so vitals at admission first reduce readings to
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
+from carelake.operators.sequences import KeySequence
 from carelake.plans.clinical import VITAL_CODES, completed_stays
 from carelake.plans.silver import silver_encounters_of, silver_observations_of, with_silver
 
@@ -28,15 +30,12 @@ READMISSION_WINDOW_HOURS = 720
 def care_episodes(encounters: DataFrame, gap_hours: int = EPISODE_GAP_HOURS) -> DataFrame:
     """Chain each patient's stays into episodes separated by more than ``gap_hours`` without care."""
     stays = completed_stays(encounters).select("patient_id", "encounter_id", "admit_time", "discharge_time")
-    order = Window.partitionBy("patient_id").orderBy("admit_time", "encounter_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    prev_end = F.max("discharge_time").over(earlier)
-    starts = F.when(prev_end.isNull() | (micros_between(prev_end, "admit_time") > F.lit(gap_hours * MICROS_PER_HOUR)),
-                    F.lit(1)).otherwise(F.lit(0))
-    flagged = stays.withColumn("_start", starts)
-    numbered = flagged.withColumn(
-        "episode_number",
-        F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
+    seq = KeySequence(stays, "patient_id", [F.col("admit_time"), F.col("encounter_id")])
+    rows = seq.running_max(seq.rows, "discharge_time", "_prev_end", inclusive=False)
+    gap = micros_between("_prev_end", "admit_time") > F.lit(gap_hours * MICROS_PER_HOUR)
+    rows = rows.withColumn("_start", F.when(F.col("_prev_end").isNull() | gap, F.lit(1)).otherwise(F.lit(0)))
+    numbered = seq.running_sum(rows, "_start", "episode_number").withColumn(
+        "episode_number", F.col("episode_number").cast("long"))
     agg = numbered.groupBy("patient_id", "episode_number").agg(
         F.min(F.struct("admit_time", "encounter_id")).alias("_first"),
         F.count(F.lit(1)).alias("encounters"),
@@ -70,10 +69,9 @@ def readmissions_30d(encounters: DataFrame, window_hours: int = READMISSION_WIND
         F.lit(None).cast("struct<t:timestamp_ntz,id:string>").alias("_adm"),
         F.col("encounter_id").alias("_index"))
     events = admissions.unionByName(queries)
-    desc = Window.partitionBy("patient_id").orderBy(F.col("_t").desc(), F.col("_k").desc(),
-                                                     F.col("_id").desc(), F.col("_sub").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    nxt = events.withColumn("_next", F.last("_adm", ignorenulls=True).over(desc)) \
+    seq = KeySequence(events, "patient_id", [F.col("_t").desc(), F.col("_k").desc(), F.col("_id").desc(),
+                                             F.col("_sub").desc()])
+    nxt = seq.last_non_null_before(seq.rows, "_adm", "_next") \
         .filter(F.col("_index").isNotNull()).select(F.col("_index").alias("encounter_id"), "_next")
     same_instant = enc.filter(F.col("admit_time").isNotNull()).groupBy("patient_id", "admit_time") \
         .agg(F.min("encounter_id").alias("_min_id"))
@@ -101,14 +99,13 @@ def overlapping_encounters(encounters: DataFrame) -> DataFrame:
     enc = encounters.filter(F.col("admit_time").isNotNull()
                             & (F.col("discharge_time").isNull() | (F.col("discharge_time") >= F.col("admit_time")))) \
         .select("encounter_id", "patient_id", "admit_time", "discharge_time")
-    per_patient = Window.partitionBy("patient_id")
     # admissions strictly before each discharge: queries sort before admissions at the same time
     adm = enc.select("patient_id", F.col("admit_time").alias("_t"), F.lit(1).alias("_k"),
                      F.lit(None).cast("string").alias("_q"))
     q1 = enc.filter(F.col("discharge_time").isNotNull()).select(
         "patient_id", F.col("discharge_time").alias("_t"), F.lit(0).alias("_k"), F.col("encounter_id").alias("_q"))
-    w1 = per_patient.orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    s1 = adm.unionByName(q1).withColumn("_n", F.sum("_k").over(w1)).filter(F.col("_q").isNotNull()) \
+    seq1 = KeySequence(adm.unionByName(q1), "patient_id", [F.col("_t"), F.col("_k")])
+    s1 = seq1.running_sum(seq1.rows, "_k", "_n").filter(F.col("_q").isNotNull()) \
         .select(F.col("_q").alias("encounter_id"), F.col("_n").alias("_adm_before"))
     # discharges at or before each admission: discharges sort before queries at the same time
     dis = enc.filter(F.col("discharge_time").isNotNull()).select(
@@ -116,8 +113,8 @@ def overlapping_encounters(encounters: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("_q"))
     q2 = enc.select("patient_id", F.col("admit_time").alias("_t"), F.lit(1).alias("_k"), F.lit(0).alias("_c"),
                     F.col("encounter_id").alias("_q"))
-    w2 = per_patient.orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    s2 = dis.unionByName(q2).withColumn("_n", F.sum("_c").over(w2)).filter(F.col("_q").isNotNull()) \
+    seq2 = KeySequence(dis.unionByName(q2), "patient_id", [F.col("_t"), F.col("_k")])
+    s2 = seq2.running_sum(seq2.rows, "_c", "_n").filter(F.col("_q").isNotNull()) \
         .select(F.col("_q").alias("encounter_id"), F.col("_n").alias("_dis_upto"))
     totals = enc.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_total"))
     zero = enc.filter(F.col("admit_time") == F.col("discharge_time")).groupBy("patient_id", "admit_time") \

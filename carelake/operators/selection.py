@@ -1,8 +1,8 @@
 """Exact order statistics per group without gathering a group into one task.
 
 ``lower_median`` finds, for every group, the value of rank ceil(n/2) in
-ascending order by radix selection: four passes, each narrowing the candidate
-values to one 16-bit digit.  A pass is a grouped count over (group, digit),
+ascending order by radix selection: each pass narrows the candidate values to
+one 16-bit digit, for as many digits as the values' span needs.  A pass is a grouped count over (group, digit),
 combined map-side, plus a window over at most 65,536 digit counts per group,
 so memory per task is bounded however large a group grows.
 """
@@ -16,25 +16,30 @@ from pyspark.sql import functions as F
 
 from carelake.session import cut_lineage
 
-_BIAS = 1 << 62       # maps signed values below 2**62 in magnitude onto non-negative ones
 _DIGIT_BITS = 16
-_SHIFTS = (48, 32, 16, 0)
 
 
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, k: DataFrame) -> DataFrame:
     """For each group of ``k`` (keys + ``k`` column, 1-based rank), the value of that rank.
 
-    ``value`` must be a long column of ``df``; NULL values are ignored.
+    ``value`` must be a long column of ``df``; NULL values are ignored.  The
+    values are shifted by their global minimum, and only the 16-bit digits the
+    global span needs are selected, most significant first.
     """
     keys = list(keys)
-    data = df.select(*keys, (F.col(value) + F.lit(_BIAS)).alias("_u")).filter(F.col("_u").isNotNull())
+    data = cut_lineage(df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull()))
+    low, high = data.agg(F.min("_v"), F.max("_v")).first()
+    if low is None:
+        return k.select(*keys, F.lit(None).cast("long").alias(value)).filter(F.lit(False))
+    data = data.select(*keys, (F.col("_v") - F.lit(low)).alias("_u"))
+    span_bits = max(int(high - low).bit_length(), 1)
+    shifts = list(range(((span_bits - 1) // _DIGIT_BITS) * _DIGIT_BITS, -1, -_DIGIT_BITS))
     state = k.select(*keys, F.col("k").alias("_rem"), F.lit(0).cast("long").alias("_prefix"))
     mask = (1 << _DIGIT_BITS) - 1
-    for shift in _SHIFTS:
-        high = shift + _DIGIT_BITS
+    for i, shift in enumerate(shifts):
         cand = data.join(state, on=keys, how="inner")
-        if high < 63:
-            cand = cand.filter(F.shiftright("_u", high) == F.col("_prefix"))
+        if i > 0:
+            cand = cand.filter(F.shiftright("_u", shift + _DIGIT_BITS) == F.col("_prefix"))
         digit = F.shiftright("_u", shift).bitwiseAND(F.lit(mask)).alias("_digit")
         hist = cand.groupBy(*keys, "_rem", "_prefix", digit).agg(F.count(F.lit(1)).alias("_cnt"))
         w = Window.partitionBy(*keys).orderBy("_digit").rowsBetween(Window.unboundedPreceding, 0)
@@ -45,7 +50,7 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, k: DataFrame) -
             (F.col("_rem") - (F.col("_cum") - F.col("_cnt"))).alias("_rem"),
             (F.shiftleft("_prefix", _DIGIT_BITS).bitwiseOR(F.col("_digit"))).alias("_prefix"))
         state = cut_lineage(state)
-    return state.select(*keys, (F.col("_prefix") - F.lit(_BIAS)).alias(value))
+    return state.select(*keys, (F.col("_prefix") + F.lit(low)).alias(value))
 
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -15,6 +15,7 @@ def encounters(spark, rows):
         "encounter_id string, patient_id string, provider_id string, admit_time timestamp_ntz")
 
 
+# Encounters made up for the test: shared patients link providers; case variants stay apart.
 ROWS = [
     ("E1", "P1", "DR3", 0), ("E2", "P1", "DR1", 5), ("E3", "P1", "DR3", 9),
     ("E4", "P2", "DR1", 1), ("E5", "P2", "DR2", 2), ("E6", "P2", "DR2", 3),

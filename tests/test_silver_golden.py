@@ -14,6 +14,7 @@ from carelake.sources.files import read_landed_entity
 
 LANDED = dt.datetime(2024, 5, 1, 8, 0, 0)
 
+# Dirty landed rows made up for the test: padded keys, repeats, bad dates, NULL keys.
 PATIENT_ROWS = [
     (" P1 ", " Ada ", "Stone", "female", "1980-02-29", "Northport", "ehr_a"),
     ("P1", "Ada", "Stone", "female", "1980-02-29", "Southport", "ehr_b"),

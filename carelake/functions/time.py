@@ -41,3 +41,10 @@ def hour_start(ts: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """YYYY-MM-DD text of a date or timestamp."""
     return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def ntz_lit(value) -> Column:
+    """A wall-clock literal that does not depend on the session time zone."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

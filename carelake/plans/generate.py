@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import format_id
-from carelake.functions.time import add_hours
+from carelake.functions.time import add_hours, ntz_lit
 
 # Invented name parts and places for generated patients.
 GIVEN_NAMES = ["Ada", "Ben", "Cora", "Dev", "Elin", "Faro", "Gia", "Hal", "Iris", "Jon", "Kai", "Lena",
@@ -74,7 +74,7 @@ def generate_encounters(patients: DataFrame, n: int = 3000, seed: int = 42,
         "_parent", draw(seed, "patient", "_row", n_patients))
     parents = patients.select(F.col("_row").alias("_parent"), "patient_id")
     admit = F.timestamp_add("SECOND", -draw(seed, "admit", "_row", 180 * 86400).cast("int"),
-                            F.lit(as_of).cast("timestamp_ntz"))
+                            ntz_lit(as_of))
     out = rows.join(parents, "_parent").select(
         "_row",
         format_id("E", F.col("_row") + 1, 7).alias("encounter_id"), "patient_id",
@@ -107,7 +107,7 @@ def generate_observations(encounters: DataFrame, n: int = 10000, seed: int = 42,
         value = F.lit(low) + draw(seed, "value", "_row", (high - low) // step + 1) * F.lit(step)
         tenths = F.when(sign == i, value) if tenths is None else tenths.when(sign == i, value)
     effective = F.timestamp_add("SECOND", -draw(seed, "effective", "_row", 180 * 86400).cast("int"),
-                                F.lit(as_of).cast("timestamp_ntz"))
+                                ntz_lit(as_of))
     out = rows.join(parents, "_parent").select(
         format_id("O", F.col("_row") + 1, 8).alias("observation_id"), "patient_id", "encounter_id",
         code.alias("observation_code"), F.bround(tenths.cast("double") / 10.0, 1).alias("observation_value"),

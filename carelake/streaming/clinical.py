@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake import tables
-from carelake.functions.time import hour_start
+from carelake.functions.time import hour_start, ntz_lit
 from carelake.operators.relational import first_per_key
 from carelake.plans import ingest
 from carelake.plans.entities import ENCOUNTERS, OBSERVATIONS
@@ -134,7 +134,7 @@ def stream_abnormal_heart_rate_alerts(spark: SparkSession, source: str, state: S
         if now is None:
             open_windows.write(merged, batch_id)
             return
-        closed = F.timestamp_add("HOUR", F.lit(lateness), F.col("window_start")) < F.lit(now)
+        closed = F.timestamp_add("HOUR", F.lit(lateness), F.col("window_start")) < ntz_lit(now)
         alerts.write(merged.filter(closed & (F.col("abnormal_readings") >= threshold)), batch_id)
         open_windows.write(merged.filter(~closed), batch_id)
 

@@ -54,6 +54,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     """
     nodes = cut_lineage(nodes.select("node").distinct())
     n = nodes.count()
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p")))
     # broadcast the edge list and node list only when their measured size allows it

@@ -211,14 +211,21 @@ def patient_age_bands(patients: DataFrame, as_of: dt.date = dt.date(2026, 7, 1))
 
 
 def provider_type_rollup(encounters: DataFrame) -> DataFrame:
-    """Provider-by-type counts, provider subtotals and a grand total in one rollup."""
-    enc = encounters.filter(F.col("provider_id").isNotNull())
+    """Provider-by-type counts and provider subtotals from one rollup, plus the grand total.
+
+    The grand total is a global aggregate, so it has its row even when there
+    are no encounters.
+    """
+    enc = encounters.filter(F.col("provider_id").isNotNull()).select("provider_id", "encounter_type", "patient_id")
     agg = enc.rollup("provider_id", "encounter_type").agg(
         F.count(F.lit(1)).alias("encounters"), F.count_distinct("patient_id").alias("patients"),
-        F.grouping_id().alias("_gid"))
-    level = (F.when(F.col("_gid") == 0, F.lit("provider_type"))
-             .when(F.col("_gid") == 1, F.lit("provider")).otherwise(F.lit("all")))
-    return agg.select(level.alias("level"), "provider_id", "encounter_type", "encounters", "patients")
+        F.grouping_id().alias("_gid")).filter(F.col("_gid") < 3)
+    level = F.when(F.col("_gid") == 0, F.lit("provider_type")).otherwise(F.lit("provider"))
+    levels = agg.select(level.alias("level"), "provider_id", "encounter_type", "encounters", "patients")
+    total = enc.agg(F.count(F.lit(1)).alias("encounters"), F.count_distinct("patient_id").alias("patients")) \
+        .select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("provider_id"),
+                F.lit(None).cast("string").alias("encounter_type"), "encounters", "patients")
+    return levels.unionByName(total)
 
 
 # ---------------------------------------------------------------- sketches and samples

@@ -69,6 +69,9 @@ def stay_length_model(encounters: DataFrame, penalties: tuple[float, ...] = (1.0
     data = _with_categories(stays.select("encounter_id", "label", *STAY_FEATURES), STAY_FEATURES)
     stages, vecs = _categorical_stages(STAY_FEATURES)
     train = data.filter(~is_holdout())
+    if train.limit(1).count() == 0:
+        return data.filter(is_holdout()).select("encounter_id", F.col("label").alias("actual_hours"),
+                                                F.lit(None).cast("double").alias("predicted_hours"))
     encoding = Pipeline(stages=stages + [VectorAssembler(inputCols=vecs, outputCol="features")]).fit(train)
     encoded = cut_lineage(encoding.transform(data).select(
         "encounter_id", "label", "features", F.pmod(F.xxhash64("encounter_id"), F.lit(folds)).alias("_fold")))
@@ -136,6 +139,8 @@ def patient_vital_clusters(observations: DataFrame, k: int = 4, seed: int = 42,
     """
     means = cut_lineage(patient_vital_means(observations))
     raw = [f"mean_{c}" for c in VITAL_CODES]
+    if means.limit(1).count() == 0:
+        return means.select("patient_id", F.lit(0).alias("cluster"), *raw)
     stats = means.agg(*[F.avg(c).alias(f"m_{c}") for c in raw], *[F.stddev_pop(c).alias(f"s_{c}") for c in raw]).first()
     zcols = [f"z_{c}" for c in raw]
     scaled = means.withColumns({
@@ -181,9 +186,13 @@ def readmission_risk_model(encounters: DataFrame, observations: DataFrame) -> Da
     Stays whose id ends in 7 are held out of training.  Missing vitals are
     replaced by the training mean and flagged.
     """
-    feats = readmission_features(encounters, observations)
+    feats = cut_lineage(readmission_features(encounters, observations))
     vital_cols = [f"vital_{c}" for c in VITAL_CODES]
     train = feats.filter(~is_holdout())
+    if train.select("label").distinct().count() < 2:
+        return feats.select("encounter_id", "patient_id", F.col("label").cast("boolean").alias("readmitted"),
+                            F.lit(None).cast("double").alias("risk"),
+                            F.when(is_holdout(), F.lit("holdout")).otherwise(F.lit("train")).alias("split"))
     fill = train.agg(*[F.avg(c).alias(c) for c in vital_cols]).first().asDict()
     prepared = feats.withColumns({
         **{f"{c}_missing": F.col(c).isNull().cast("double") for c in vital_cols},

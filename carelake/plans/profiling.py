@@ -48,14 +48,14 @@ def duplicate_key_conflicts(raw: DataFrame, entity: Entity) -> DataFrame:
 def raw_row_fates(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every raw row that silver cleaning does not keep, with its reason.
 
-    Raw rows are first collapsed to (raw version, multiplicity).  The survivor
-    of each key is the first cleaned version in silver order; among raw
-    versions that clean to it, the smallest raw version keeps one copy and every
-    other copy is a duplicate.  A survivor without a required column is
-    rejected as ``null_patient``.  Rejected copies are expanded back to rows.
+    Raw rows are first collapsed to (raw version, multiplicity).  One
+    aggregate per key then finds the survivor: the least (cleaned values in
+    silver order, raw version), i.e. the first cleaned version and, among the
+    raw versions that clean to it, the least one, which keeps one copy.  Every
+    other copy of the key is a duplicate; a survivor without a required column
+    is rejected as ``null_patient``.  Rejected copies are expanded back to rows.
     """
     raw_cols = list(raw.columns)
-    cleaned = cleaned_columns(raw, entity)
     silver_cols = list(entity.silver_columns)
     both = raw.select(F.struct(*[F.col(c) for c in raw_cols]).alias("_raw"),
                       *[entity.clean(c).alias(c) if c in raw_cols else F.lit(None).alias(c)
@@ -65,18 +65,12 @@ def raw_row_fates(raw: DataFrame, entity: Entity) -> DataFrame:
         .select("_raw", "_copies", F.lit("null_key").alias("reason"))
     keyed = versions.filter(F.col(entity.key).isNotNull())
     order = entity.survivor_order
-    survivors = cleaned.filter(F.col(entity.key).isNotNull()).groupBy(entity.key) \
-        .agg(F.min(ordering_struct(order)).alias("_best"))
-    survivors = survivors.select(F.col(entity.key).alias("_skey"),
-                                 *[F.col(f"_best.{c}").alias(f"_s_{c}") for c in order])
-    tagged = keyed.join(survivors, keyed[entity.key] == survivors["_skey"], "inner")
-    is_survivor = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in order])
-    tagged = tagged.withColumn("_is_surv", is_survivor)
-    kept = tagged.filter("_is_surv").groupBy(entity.key).agg(F.min("_raw").alias("_kept_raw"))
-    tagged = tagged.join(kept, entity.key, "left")
+    best = keyed.groupBy(F.col(entity.key).alias("_skey")).agg(
+        F.min(F.struct(ordering_struct(order).alias("o"), F.col("_raw").alias("r"))).alias("_best"))
+    tagged = keyed.join(best, keyed[entity.key] == best["_skey"], "inner")
+    is_kept_version = F.col("_raw").eqNullSafe(F.col("_best.r"))
     required_missing = reduce(lambda a, b: a | b,
                               [F.col(c).isNull() for c in entity.required if c != entity.key] or [F.lit(False)])
-    is_kept_version = F.col("_is_surv") & F.col("_raw").eqNullSafe(F.col("_kept_raw"))
     dup = tagged.select("_raw", F.when(is_kept_version, F.col("_copies") - 1).otherwise(F.col("_copies"))
                         .alias("_copies"), F.lit("duplicate").alias("reason"))
     nulls = tagged.filter(is_kept_version & required_missing) \

@@ -43,7 +43,11 @@ def small_root(data_dir):
 
 @pytest.fixture(scope="session")
 def odd_root(data_dir):
-    return os.path.join(data_dir, "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
 
 
 def duck_rows(root: str, sql: str) -> list[tuple]:

@@ -9,13 +9,13 @@ spread over many tasks instead of one window.
 
 Readings are far more numerous than encounters and one monitored patient may
 hold a large share of them, so vitals at admission first reduce readings to
-the latest one per patient, code and day with a map-side-combined aggregate;
-the per-patient window then sees at most one reading row per day.
+the latest one per patient, code and day with a map-side-combined aggregate
+before the per-(patient, code) scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
@@ -152,10 +152,11 @@ def vitals_at_admission(encounters: DataFrame, observations: DataFrame) -> DataF
                           F.lit(None).cast("string").alias("encounter_id")) \
         .unionByName(queries.select("patient_id", "observation_code", "_day", F.lit(1).alias("_k"),
                                     F.lit(None).cast(daily.schema["_r"].dataType).alias("_r"), "encounter_id"))
-    # within a day, query rows sort before reading rows, so a query sees earlier days only
-    w = Window.partitionBy("patient_id", "observation_code").orderBy("_day", F.col("_k").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prior = events.withColumn("_prev", F.last("_r", ignorenulls=True).over(w)) \
+    # one sequence per (patient, code); within a day, query rows sort before reading rows,
+    # so a query sees readings of earlier days only
+    events = events.withColumn("_pc", F.struct("patient_id", "observation_code"))
+    seq = KeySequence(events, "_pc", [F.col("_day"), F.col("_k").desc()])
+    prior = seq.last_non_null_before(seq.rows, "_r", "_prev") \
         .filter(F.col("encounter_id").isNotNull()).select("encounter_id", "observation_code", "_prev")
     same_day = queries.join(obs, ["patient_id", "observation_code", "_day"], "inner") \
         .filter(F.col("effective_time") <= F.col("admit_time")) \

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.time import MICROS_PER_DAY, hours_between, micros_between
 from carelake.operators.relational import first_n, join_bounded, top_k
-from carelake.plans.silver import (read_silver, silver_encounters_of, silver_observations_of,
-                                   silver_patients_of, with_silver)
+from carelake.plans.silver import silver_encounters_of, silver_observations_of, silver_patients_of, with_silver
 
 # The four vital signs, their units and the value range the source system produces.
 VITAL_CODES = ("heart_rate", "spo2", "temperature", "resp_rate")

@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 from carelake import tables
 from carelake.functions.time import micros_between
 from carelake.operators.keyed_store import AppliedLog, KeyedStore, landing_days
-from carelake.operators.relational import first_per_key, ordering_struct
+from carelake.operators.relational import first_per_key
 from carelake.plans import marts
-from carelake.plans.entities import ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS, Entity
+from carelake.plans.entities import ENCOUNTERS, ENTITIES, Entity
 from carelake.plans.silver import cleaned_columns, dedupe_cleaned
 from carelake.session import cut_lineage, scratch_path
 

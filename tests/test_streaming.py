@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from carelake.streaming import clinical as sc
 

@@ -136,3 +136,16 @@ def test_read_landed_csv_by_header_name(spark):
     assert out["E2"].admit_time == dt.datetime(2024, 1, 2, 8, 0)
     assert out["E2"].hospital_unit == "multi\nline"
     assert out["E1"].source_file == "encounters_20240501.csv"
+
+
+def test_csv_scan_infers_types(spark):
+    from carelake.sources.files import csv_scan
+    folder = tempfile.mkdtemp(prefix="carelake-csv-scan-")
+    with open(os.path.join(folder, "obs.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('observation_id,observation_value,unit\nO1,87.5,bpm\nO2,,"b""pm"\n')
+    df = csv_scan(spark, folder)
+    assert dict(df.dtypes)["observation_value"] == "double"
+    rows = {r.observation_id: r for r in df.collect()}
+    assert rows["O1"].observation_value == 87.5 and rows["O2"].observation_value is None
+    assert rows["O2"].unit == 'b"pm'
+    assert dict(csv_scan(spark, folder, infer=False).dtypes)["observation_value"] == "string"

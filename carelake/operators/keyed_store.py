@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.session import cut_lineage
-from carelake.streaming.sinks import path_exists
+from carelake.sources.files import path_exists
 
 
 def bucket_of(key: str, buckets: int):

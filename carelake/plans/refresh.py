@@ -19,7 +19,7 @@ from carelake.operators import quality as q
 from carelake.plans import checks, ingest, marts
 from carelake.plans.silver import silver_encounters, silver_observations, silver_patients
 from carelake.sources.files import replace_parquet
-from carelake.streaming.sinks import path_exists
+from carelake.sources.files import path_exists
 
 STEPS = ("ingest", "silver", "quality", "marts")
 

@@ -94,6 +94,14 @@ def _unmark(text):
     return F.when(text == EMPTY_MARKER, F.lit("")).otherwise(text)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its Hadoop filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -40,7 +40,7 @@ def bipartite_components(links: DataFrame, node: str, via: str, max_iter: int =
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 1000, check_every: int = 10,
-             broadcast_rows: int = 1_000_000) -> DataFrame:
+             broadcast_rows: int = 1_000_000, lazy_steps: int = 1) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly over all nodes.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst``, ``weight``.
@@ -48,8 +48,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     The iteration runs on x = d * P'x + (1-d)/N with dangling rows left empty;
     the normalised fixed point x / sum(x) is exactly the PageRank above, and
-    each step reads only the previous vector.  Every step is checkpointed, so
-    plans stay one step deep; the L1 change of x is checked every
+    each step reads only the previous vector.  The vector is checkpointed
+    every ``lazy_steps`` steps (every step by default: longer lazy chains cost
+    more in planning than they save); the L1 change of x is checked every
     ``check_every`` steps and iteration stops below ``tol``.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
@@ -72,7 +73,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
 
     for i in range(1, max_iter + 1):
-        new = cut_lineage(step(x))
+        new = step(x)
+        if i % lazy_steps == 0 or i % check_every == 0 or i == max_iter:
+            new = cut_lineage(new)
         if i % check_every == 0 or i == max_iter:
             _, delta = new.join(x.withColumnRenamed("x", "_prev"), "node") \
                 .agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("_prev")))).first()

@@ -16,26 +16,37 @@ from carelake.operators.relational import join_bounded
 from carelake.session import cut_lineage
 
 
-def bipartite_components(links: DataFrame, node: str, via: str, max_iter: int = 100) -> DataFrame:
-    """Connected components of ``node`` values linked through shared ``via`` values.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of a graph: (node, component), the component being its least node.
 
-    ``links`` holds (node, via) pairs.  Each node starts labelled by itself;
-    every round a via value takes the least label of its nodes and every node
-    the least label of its via values, until no label changes.  The label is
-    then the least node of the component.  Returns (node, component_id).
+    Only nodes with an edge to another node are returned; null ends and loops are ignored.
+    Each round links every neighbourhood to its least member, first for the larger neighbours and then for
+    the smaller ones, until the edges form one star per component. The number of rounds
+    grows with the logarithm of the longest chain, and there is no limit on them. Minima are combined
+    before each shuffle, so a node with very many edges needs no task of its own.
     """
-    pairs = cut_lineage(links.select(node, via).distinct())
-    labels = cut_lineage(pairs.select(node).distinct().withColumn("_label", F.col(node)))
-    for _ in range(max_iter):
-        via_label = join_bounded(pairs, labels, node).groupBy(via).agg(F.min("_label").alias("_vl"))
-        fresh = pairs.join(via_label, via).groupBy(node).agg(F.min("_vl").alias("_label"))
-        fresh = cut_lineage(fresh)
-        changed = fresh.join(labels.withColumnRenamed("_label", "_old"), node) \
-            .filter(F.col("_label") != F.col("_old")).limit(1).count()
-        labels = fresh
-        if changed == 0:
+    def links(frame: DataFrame) -> DataFrame:
+        return frame.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    def state(frame: DataFrame) -> tuple:
+        return tuple(frame.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    current = cut_lineage(links(edges.select(F.col(left).alias("a"), F.col(right).alias("b"))))
+    before = state(current)
+    while before[0]:
+        both = current.union(current.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        large = links(both.filter(F.col("b") > F.col("a")).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        large = cut_lineage(large)
+        lower = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(lower, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(lower.select("a", "m"))
+        current = cut_lineage(links(small))
+        after = state(current)
+        if after == before:
             break
-    return labels.withColumnRenamed("_label", "component_id")
+        before = after
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,

@@ -65,8 +65,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: f
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: the rows of ``docs``, each as often as ``plan_mix`` takes it."""
-    planned = plan_mix(docs, **options).filter("copies > 0")
+    """The mixed corpus: the rows of ``docs`` that have words, each as often as ``plan_mix`` takes it."""
+    planned = plan_mix(docs, **options).filter("copies > 0 and size > 0")
     return planned.select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from carelake import tables
+from carelake.llm.candidates import linked_components
 from carelake.llm.shingles import mix, shingle_set
 from carelake.llm.storage import stored
-from carelake.operators.graph import connected_components
 
 BANDS, ROWS = 40, 4
 MIN_PERCENT = 75
@@ -85,68 +85,45 @@ def shared_shingles(left: pd.Series, right: pd.Series) -> pd.Series:
                       for a, b in zip(left, right)], dtype="int64")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes with the size of their common set and of their union."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a")
-    size = lambda name: (F.octet_length(f"set_{name}") / 8).cast("long")
-    return both.select("a", "b", shared_shingles("set_a", "set_b").alias("common"), (size("a") + size("b")).alias("total")) \
-        .select("a", "b", "common", (F.col("total") - F.col("common")).alias("joint"))
-
-
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Components of near-duplicate documents: doc_id, row_key, n_shingles, component_id.
+    """Components of near-duplicate documents: doc_id, row_key, n_shingles, component_id, keep_key.
 
     Documents are linked when at least ``min_percent`` percent of their joint five-word shingles are common;
     texts without words are linked with nothing. ``component_id`` is the smallest doc_id of the component,
     null only if all its members have none. There is one row per row of ``docs``; rows equal in doc_id
-    and text share their ``row_key``, ``xxhash64`` of both. Other columns are ignored.
+    and text share their ``row_key``, ``xxhash64`` of both, and ``keep_key`` is that of the row that stands for the component. Other columns are ignored.
 
-    Documents with equal sets form one class, and classes are the nodes from there on. In each bucket of a band
-    all classes are compared with the least one. Classes of a bucket that end in different components are then
-    compared with each other, unless their similarities to the least one are too far apart for a link.
+    Documents with equal sets form one class, and classes are the items that are compared from there on.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     sketches = stored(rows.mapInArrow(sketch, SKETCH.format(doc_id=rows.schema["doc_id"].dataType.simpleString())), "sketches")
     classes = stored(sketches.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-                     .agg(F.min("row_key").alias("row_key"), F.min("doc_id").alias("first_id"))
+                     .agg(F.min("row_key").alias("row_key"), F.min(F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"), F.col("row_key").alias("k"))).alias("first"))
                      .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
     buckets = classes.select("node", "row_key").join(sketches.select("row_key", "bands"), "row_key") \
         .select("node", F.explode("bands").alias("bucket"))
-    least = buckets.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a < last").drop("last")
-    members = stored(buckets.join(least, "bucket").distinct(), "band-members")
-    pairs = members.filter("node > a").select("a", F.col("node").alias("b")).distinct()
-
-    met = members.select("node").distinct().join(classes.select("node", "row_key"), "node")
-    texts = rows.select("row_key", "text").join(met, "row_key").select("node", packed_shingles("text").alias("shingles"))
-    sets = stored(texts.dropDuplicates(["node"]), "candidate-sets")
-    tested = stored(similar_pairs(pairs, sets), "tested-pairs")
-    linked = F.col("common") * 100 >= F.col("joint") * min_percent
-    parts = connected_components(tested.filter(linked), "a", "b")
-
-    to_least = tested.select("a", F.col("b").alias("node"), (F.col("common") / F.col("joint")).alias("alike"))
-    placed = members.join(to_least, ["a", "node"]).join(parts, "node", "left") \
-        .select("bucket", "node", "alike", F.coalesce("component", "node").alias("part"))
-    mixed = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("bucket")
-    open_rows = stored(placed.join(mixed, "bucket"), "open-buckets")
-    left = open_rows.select("bucket", F.col("node").alias("a"), F.col("alike").alias("alike_a"), F.col("part").alias("part_a"))
-    right = open_rows.select("bucket", F.col("node").alias("b"), F.col("alike").alias("alike_b"), F.col("part").alias("part_b"))
-    reach = 1 - min_percent / 100 + 1e-9
-    across = left.join(right, "bucket").filter((F.col("part_a") < F.col("part_b")) & (F.abs(F.col("alike_a") - F.col("alike_b")) <= reach)) \
-        .select("a", "b").distinct()
-    more = similar_pairs(across, sets).filter(linked)
-    links = tested.filter(linked).select("a", "b").union(more.select("a", "b"))
-    parts = connected_components(links, "a", "b")
 
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        met = nodes.join(classes.select("node", "row_key"), "node")
+        return rows.select("row_key", "text").join(met, "row_key").select("node", packed_shingles("text").alias("items")).dropDuplicates(["node"])
+
+    parts = linked_components(buckets, sets_of, lambda items: (F.octet_length(items) / 8).cast("long"), shared_shingles, min_percent)
     labelled = classes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(smallest, "component").select("set_a", "set_b", "n_shingles", "component_id")
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("best"))
+    shown = ["doc_id", "row_key", "n_shingles", "component_id", "keep_key"]
+    named = labelled.join(smallest, "component").select("set_a", "set_b", "n_shingles", F.col("best.d").alias("component_id"), F.col("best.k").alias("keep_key"))
     words = sketches.filter("n_shingles > 0").join(named, ["set_a", "set_b", "n_shingles"])
-    empty = sketches.filter("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    shown = ["doc_id", "row_key", "n_shingles", "component_id"]
+    empty = sketches.filter("n_shingles = 0").withColumns({"component_id": F.col("doc_id"), "keep_key": F.col("row_key")})
     return words.select(*shown).unionByName(empty.select(*shown))
 
 
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component the row with the smallest doc_id (null last) stays."""
+    kept = near_duplicates(docs, doc_id, text).filter("row_key = keep_key").select("row_key").distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(doc_id, text).alias("row_key"))
+    return keyed.join(kept, "row_key").dropDuplicates(["row_key"]).select("doc.*")
+
+
 def build_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its component of near duplicates; the smallest doc_id of each is kept."""
     found = near_duplicates(tables.read_table(spark, root, "documents"))

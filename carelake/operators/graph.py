@@ -9,10 +9,11 @@ reaches the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.relational import join_bounded
 from carelake.session import cut_lineage
 
 
@@ -50,8 +51,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 1000, check_every: int = 10,
-             broadcast_rows: int = 1_000_000, lazy_steps: int = 1) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly over all nodes.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst``, ``weight``.
@@ -59,10 +59,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     The iteration runs on x = d * P'x + (1-d)/N with dangling rows left empty;
     the normalised fixed point x / sum(x) is exactly the PageRank above, and
-    each step reads only the previous vector.  The vector is checkpointed
-    every ``lazy_steps`` steps (every step by default: longer lazy chains cost
-    more in planning than they save); the L1 change of x is checked every
-    ``check_every`` steps and iteration stops below ``tol``.
+    each step reads only the previous vector, which is checkpointed. Every
+    ``check_every`` steps the L1 change of x is measured; the iteration ends once it is
+    below ``tol``, which the damping guarantees.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
     n = nodes.count()
@@ -70,26 +69,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p")))
-    # broadcast the edge list and node list only when their measured size allows it
-    small = norm.count() <= broadcast_rows and n <= broadcast_rows
-    norm_side = F.broadcast(norm) if small else norm
-    node_side = F.broadcast(nodes) if small else nodes
     teleport = (1.0 - damping) / n
     x = cut_lineage(nodes.withColumn("x", F.lit(1.0 / n)))
 
     def step(cur: DataFrame) -> DataFrame:
-        flow = cur.select(F.col("node").alias("src"), "x").join(norm_side, "src") \
+        flow = cur.select(F.col("node").alias("src"), "x").join(norm, "src") \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("x") * F.col("_p")).alias("_in"))
-        return flow.join(node_side, "node", "right").select(
+        return flow.join(nodes, "node", "right").select(
             "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
 
-    for i in range(1, max_iter + 1):
-        new = step(x)
-        if i % lazy_steps == 0 or i % check_every == 0 or i == max_iter:
-            new = cut_lineage(new)
-        if i % check_every == 0 or i == max_iter:
-            _, delta = new.join(x.withColumnRenamed("x", "_prev"), "node") \
-                .agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("_prev")))).first()
+    for i in count(1):
+        new = cut_lineage(step(x))
+        if i % check_every == 0:
+            delta = new.join(x.withColumnRenamed("x", "_prev"), "node").agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0]
             if delta < tol:
                 x = new
                 break

@@ -55,10 +55,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         .select(*df.columns)
 
 
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first k rows in ``order`` with a 1-based rank.
 
@@ -73,24 +69,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
 def first_n(df: DataFrame, order_by: str, n: int = 50) -> DataFrame:
     """The n rows with the smallest ``order_by`` value (all rows if fewer)."""
     return df.orderBy(F.col(order_by).asc()).limit(n)
-
-
-def null_safe_equal_all(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = 100_000) -> DataFrame:
-    """Join with ``small`` broadcast only when its measured row count is within max_rows.
-
-    The count is an action on the (already aggregated) small side; beyond the
-    bound the join is left to the planner, where adaptive execution splits
-    skewed partitions of the big side.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on=on, how=how)
-    return big.join(small, on=on, how=how)

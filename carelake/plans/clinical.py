@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.time import MICROS_PER_DAY, hours_between, micros_between
-from carelake.operators.relational import first_n, join_bounded, top_k
+from carelake.operators.relational import first_n, top_k
 from carelake.plans.silver import silver_encounters_of, silver_observations_of, silver_patients_of, with_silver
 
 # The four vital signs, their units and the value range the source system produces.
@@ -163,7 +163,7 @@ def vital_sign_outliers_zscore(observations: DataFrame, threshold: float = 3.0)
     stats = obs.groupBy(F.col("observation_code").alias("_code")).agg(
         F.avg("observation_value").alias("_mean"), F.stddev_pop("observation_value").alias("_sd"))
     stats = stats.filter(F.col("_sd") > 0)
-    joined = join_bounded(obs, stats, on=F.col("observation_code").eqNullSafe(F.col("_code")))
+    joined = obs.join(stats, on=F.col("observation_code").eqNullSafe(F.col("_code")))
     z = (F.col("observation_value") - F.col("_mean")) / F.col("_sd")
     out = joined.select("observation_id", "observation_code", "observation_value", z.alias("zscore"))
     return out.filter(F.abs("zscore") > threshold)

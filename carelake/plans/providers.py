@@ -1,7 +1,7 @@
 """Provider networks: who shares patients, and where patients are handed on to.
 
-Providers are linked through their patients.  Components come from label
-propagation over the bipartite provider-patient graph; referral rank is a
+Providers are linked through their patients.  Every provider is
+linked to the least provider of each of their patients, which joins the same components; referral rank is a
 weighted PageRank over hand-offs between consecutive encounters of a patient.
 """
 
@@ -10,16 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.graph import bipartite_components, pagerank
+from carelake.operators.graph import connected_components, pagerank
 from carelake.operators.sequences import KeySequence
 from carelake.plans.silver import silver_encounters_of
 
 
 def provider_components(encounters: DataFrame) -> DataFrame:
     """Each provider's component (its least provider id) and the component's size."""
-    links = encounters.filter(F.col("provider_id").isNotNull() & F.col("patient_id").isNotNull()) \
-        .select("provider_id", "patient_id")
-    comp = bipartite_components(links, "provider_id", "patient_id")
+    seen = encounters.filter(F.col("provider_id").isNotNull() & F.col("patient_id").isNotNull())
+    least = seen.groupBy("patient_id").agg(F.min("provider_id").alias("least"))
+    links = seen.join(least, "patient_id").select("provider_id", "least").distinct()
+    parts = connected_components(links, "provider_id", "least").withColumnRenamed("node", "provider_id")
+    comp = links.select("provider_id").distinct().join(parts, "provider_id", "left") \
+        .select("provider_id", F.coalesce("component", "provider_id").alias("component_id"))
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component_id").select("provider_id", "component_id", "component_size")
 

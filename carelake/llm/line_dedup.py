@@ -13,7 +13,7 @@ from carelake import tables
 from carelake.llm.candidates import linked_components
 from carelake.llm.storage import stored
 
-BANDS, ROWS = 12, 3
+BANDS, ROWS = 10, 3
 MIN_PERCENT = 75
 SHINGLE_CHARS = 12
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
@@ -22,11 +22,11 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 def line_shingles(line: Column) -> Column:
     """Distinct hashes of a line's character shingles, upper and lower case alike.
 
-    A shingle starts at every word and has twelve characters of that word and the two after it. In scripts
-    without spaces every letter counts as a word.
+    A shingle starts at every word and has twelve characters of that word and the two after it. In lines of
+    mostly three-byte letters, those of scripts without spaces count as words of their own.
     """
     low = F.lower(line)
-    words = F.array_remove(F.when(low.rlike(UNSPACED), F.split(low, rf"\s+|(?<={UNSPACED})")).otherwise(F.split(low, " ")), "")
+    words = F.array_remove(F.when(F.octet_length(low) > 2 * F.char_length(low), F.split(low, rf"\s+|(?<={UNSPACED})")).otherwise(F.split(low, " ")), "")
     shingles = lambda all_words: F.transform(all_words, lambda word, i: F.xxhash64(
         F.substring(F.concat_ws(" ", word, F.get(all_words, i + 1), F.get(all_words, i + 2)), 1, SHINGLE_CHARS)))
     return F.array_distinct(F.get(F.transform(F.array(words), shingles), F.lit(0)))
@@ -70,7 +70,7 @@ def dedupe_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, doc_id: str =
     Rows equal in doc_id and text count as one document. All columns keep their names and order.
     """
     lines = lines_of(docs, doc_id, text)
-    banded = stored(lines.withColumn("bands", minhash_bands(line_shingles(F.col("line")))).drop("line"), "line-bands")
+    banded = stored(lines.withColumn("bands", F.get(F.transform(F.array(line_shingles(F.col("line"))), minhash_bands), F.lit(0))).drop("line"), "line-bands")
     parts = similar_lines(lines, banded, min_percent)
     grouped = banded.drop("bands").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     place = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"), F.col("doc_key").alias("k"), F.col("line_no").alias("l"))

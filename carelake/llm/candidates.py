@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from carelake.llm.storage import stored
 from carelake.operators.graph import connected_components
 
+PIVOT_TURNS = 3
+
 
 def linked_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], size: Callable[[Column], Column],
                       common: Callable[[Column, Column], Column], min_percent: int) -> DataFrame:
@@ -17,8 +19,9 @@ def linked_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFra
 
     ``buckets`` has (node, bucket); nodes of one bucket are candidates. ``sets_of`` returns (node, items) for given nodes, and
     ``size`` and ``common`` measure such sets. All members of a bucket are compared with its least node, so a large bucket
-    costs one comparison per member. Members that end in different components are then compared with each other, unless
-    their similarities to the least node are too far apart for a link: one minus Jaccard similarity is a metric.
+    costs one comparison per member. Where the members end in different components, some turns with other members in the
+    least node's place join most of them. What is still apart is compared pair by pair, unless the similarities to the
+    least node are too far apart for a link: one minus Jaccard similarity is a metric.
     """
     least = buckets.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a < last").drop("last")
     members = stored(buckets.join(least, "bucket").distinct(), "bucket-members")
@@ -36,10 +39,24 @@ def linked_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFra
     parts = connected_components(links, "a", "b")
 
     to_least = tested.select("a", F.col("b").alias("node"), (F.col("common") / F.col("joint")).alias("alike"))
-    placed = members.filter("node > a").join(to_least, ["a", "node"]).join(parts, "node", "left") \
-        .select("bucket", "node", "alike", F.coalesce("component", "node").alias("part"))
-    mixed = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("bucket")
-    unsettled = stored(placed.join(mixed, "bucket"), "unsettled-buckets")
+    unsettled = members.filter("node > a").join(to_least, ["a", "node"]).select("bucket", "node", "alike")
+
+    def still_apart(rows: DataFrame) -> DataFrame:
+        placed = rows.join(parts, "node", "left").select("bucket", "node", "alike", F.coalesce("component", "node").alias("part"))
+        apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("bucket")
+        return stored(placed.join(apart, "bucket"), "unsettled-buckets")
+
+    unsettled = still_apart(unsettled)
+    for turn in range(PIVOT_TURNS):
+        if unsettled.isEmpty():
+            return parts
+        drawn = F.struct(F.xxhash64(F.lit(turn), "node").alias("draw"), F.col("node").alias("node"), F.col("part").alias("part"))
+        pivots = unsettled.groupBy("bucket").agg(F.min(drawn).alias("pivot"))
+        tries = unsettled.join(pivots, "bucket").filter(F.col("part") != F.col("pivot.part")) \
+            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
+        links = links.union(stored(compared(tries).filter(linked).select("a", "b"), "pivot-links"))
+        parts = connected_components(links, "a", "b")
+        unsettled = still_apart(unsettled.drop("part"))
     left, right = (unsettled.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "alike", "part")]) for side in "ab")
     near = F.abs(F.col("alike_a") - F.col("alike_b")) <= 1 - min_percent / 100 + 1e-9
     across = left.join(right, "bucket").filter((F.col("part_a") < F.col("part_b")) & near) \

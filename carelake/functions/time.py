@@ -35,7 +35,8 @@ def add_hours(ts: Column | str, hours: Column | str | int) -> Column:
 
 def hour_start(ts: Column | str) -> Column:
     """Start of the clock hour holding ts, keeping the wall-clock type."""
-    return F.date_trunc("HOUR", _col(ts)).cast("timestamp_ntz")
+    c = _col(ts)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), c))
 
 
 def iso_date(c: Column | str) -> Column:

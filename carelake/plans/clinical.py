@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.time import MICROS_PER_DAY, hours_between, micros_between
+from carelake.functions.time import MICROS_PER_DAY, hour_start, hours_between, micros_between
 from carelake.operators.relational import first_n, top_k
 from carelake.plans.silver import silver_encounters_of, silver_observations_of, silver_patients_of, with_silver
 
@@ -276,8 +276,8 @@ def unit_hourly_census(encounters: DataFrame) -> DataFrame:
     stays = encounters.filter(F.col("hospital_unit").isNotNull() & F.col("admit_time").isNotNull()
                               & F.col("discharge_time").isNotNull()
                               & (F.col("discharge_time") > F.col("admit_time")))
-    first = F.date_trunc("HOUR", F.col("admit_time")).cast("timestamp_ntz")
-    last = F.date_trunc("HOUR", F.col("discharge_time") - F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz")
+    first = hour_start("admit_time")
+    last = hour_start(F.col("discharge_time") - F.expr("INTERVAL 1 MICROSECOND"))
     hours = stays.select("hospital_unit", "patient_id",
                          F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
     return hours.groupBy("hospital_unit", "hour_start").agg(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from carelake.plans.silver import read_silver, silver_patients_of
 from carelake.session import cut_lineage, scratch_path
 from carelake.sources.files import read_csv_export, write_csv_export
 from carelake.sources.warehouse import catalog_truncate_load
+from carelake.sources.uris import file_system, storage_settings
 
 SILVER_TABLE_NAMES = ("silver_patients", "silver_encounters", "silver_observations")
 
@@ -49,14 +49,13 @@ def write_fhir_per_patient(resources: DataFrame, folder: str) -> DataFrame:
     A '/' in an id is written as '%2F' so that every document stays directly in
     ``folder``.  Returns one row per written file.
     """
-    root = folder.rstrip("/")
+    root, settings = folder.rstrip("/"), storage_settings(resources.sparkSession)
 
     def write(batches):
         import json
 
         import pandas as pd
-        import pyarrow.fs as pafs
-        fs, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
+        fs, base = file_system(root, settings)
         fs.create_dir(base, recursive=True)
         for pdf in batches:
             names = []

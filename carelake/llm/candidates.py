@@ -4,62 +4,65 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import stored
 from carelake.operators.graph import connected_components
 
-PIVOT_TURNS = 3
 
+def compared(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Those pairs (a, b) whose full sets have a Jaccard similarity of at least ``min_percent`` percent."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("items").alias(f"of_{name}"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a").select(
+        "a", "b", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
+    return both.filter(F.col("common") * 100 >= (F.col("total") - F.col("common")) * min_percent).select("a", "b")
 
-def linked_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], size: Callable[[Column], Column],
-                      common: Callable[[Column, Column], Column], min_percent: int) -> DataFrame:
+
+def rare_item_pairs(placed: DataFrame, min_percent: int) -> DataFrame:
+    """Every pair (a, b) of ``placed`` (node, part, items) in different parts that can be similar enough.
+
+    Two sets of m and n items need at least min_percent * (m + n) / (100 + min_percent) common ones. With the items of each set in
+    one order, rarest first, the first common item then has at least that many left in both sets. So only the first
+    items of a set are looked up, and those of the smaller set up to an even earlier place. Copies
+    with many changes of their own begin with items that no other set has, and meet nobody.
+    """
+    items = placed.select("node", "part", F.explode("items").alias("item"))
+    known = items.groupBy("item").agg(F.count(F.lit(1)).alias("sets"), F.min("part").alias("low"), F.max("part").alias("high"))
+    order = F.sort_array(F.collect_list(F.struct("sets", "item", (F.col("low") < F.col("high")).alias("meets"))))
+    ranked = items.join(known, "item").groupBy("node", "part").agg(order.alias("order")).withColumn("n", F.size("order"))
+    first = stored(ranked.select("node", "part", "n", F.posexplode("order").alias("place", "at"))
+                   .withColumn("left", F.col("n") - F.col("place"))
+                   .filter(F.col("at.meets") & (F.col("left") * 100 >= F.col("n") * min_percent))
+                   .select(F.col("at.item").alias("item"), "node", "part", "n", "left"), "rare-items")
+    enough = lambda left, total: F.col(left) * (100 + min_percent) >= total * min_percent
+    small = first.filter(enough("left", 2 * F.col("n")))
+    large = first.select("item", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n", "left")])
+    total = F.col("n") + F.col("n_b")
+    meet = (F.struct("n", "node") < F.struct("n_b", "node_b")) & (F.col("part") != F.col("part_b")) & enough("left", total) & enough("left_b", total)
+    return small.join(large, "item").filter(meet).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+
+
+def linked_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], min_percent: int) -> DataFrame:
     """Components (node, component) of items linked by a Jaccard similarity of at least ``min_percent`` percent.
 
-    ``buckets`` has (node, bucket); nodes of one bucket are candidates. ``sets_of`` returns (node, items) for given nodes, and
-    ``size`` and ``common`` measure such sets. All members of a bucket are compared with its least node, so a large bucket
-    costs one comparison per member. Where the members end in different components, some turns with other members in the
-    least node's place join most of them. What is still apart is compared pair by pair, unless the similarities to the
-    least node are too far apart for a link: one minus Jaccard similarity is a metric.
+    ``buckets`` has (node, bucket); nodes of one bucket are candidates. ``sets_of`` returns (node, items) for given nodes, the
+    items being an array of distinct hashes. All members of a bucket are compared with its least node, so a large bucket
+    costs one comparison per member. Members of buckets that still lie in several components meet by their rarest
+    common items, which leaves out no link between them.
     """
     least = buckets.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a < last").drop("last")
     members = stored(buckets.join(least, "bucket").distinct(), "bucket-members")
     sets = stored(sets_of(members.select("node").distinct()), "candidate-sets")
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("items").alias(f"of_{name}"))
-        both = pairs.join(side("b"), "b").join(side("a"), "a").select(
-            "a", "b", common(F.col("of_a"), F.col("of_b")).cast("long").alias("common"), (size(F.col("of_a")) + size(F.col("of_b"))).alias("total"))
-        return both.select("a", "b", "common", (F.col("total") - F.col("common")).alias("joint"))
-
-    linked = F.col("common") * 100 >= F.col("joint") * min_percent
-    tested = stored(compared(members.filter("node > a").select("a", F.col("node").alias("b")).distinct()), "compared-pairs")
-    links = tested.filter(linked).select("a", "b")
+    links = stored(compared(members.filter("node > a").select("a", F.col("node").alias("b")).distinct(), sets, min_percent), "links-to-least")
     parts = connected_components(links, "a", "b")
 
-    to_least = tested.select("a", F.col("b").alias("node"), (F.col("common") / F.col("joint")).alias("alike"))
-    unsettled = members.filter("node > a").join(to_least, ["a", "node"]).select("bucket", "node", "alike")
-
-    def still_apart(rows: DataFrame) -> DataFrame:
-        placed = rows.join(parts, "node", "left").select("bucket", "node", "alike", F.coalesce("component", "node").alias("part"))
-        apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("bucket")
-        return stored(placed.join(apart, "bucket"), "unsettled-buckets")
-
-    unsettled = still_apart(unsettled)
-    for turn in range(PIVOT_TURNS):
-        if unsettled.isEmpty():
-            return parts
-        drawn = F.struct(F.xxhash64(F.lit(turn), "node").alias("draw"), F.col("node").alias("node"), F.col("part").alias("part"))
-        pivots = unsettled.groupBy("bucket").agg(F.min(drawn).alias("pivot"))
-        tries = unsettled.join(pivots, "bucket").filter(F.col("part") != F.col("pivot.part")) \
-            .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
-        links = links.union(stored(compared(tries).filter(linked).select("a", "b"), "pivot-links"))
-        parts = connected_components(links, "a", "b")
-        unsettled = still_apart(unsettled.drop("part"))
-    left, right = (unsettled.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "alike", "part")]) for side in "ab")
-    near = F.abs(F.col("alike_a") - F.col("alike_b")) <= 1 - min_percent / 100 + 1e-9
-    across = left.join(right, "bucket").filter((F.col("part_a") < F.col("part_b")) & near) \
-        .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-    more = stored(compared(across).filter(linked).select("a", "b"), "further-links")
+    placed = members.join(parts, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
+    apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("members")) \
+        .filter("low < high AND members > 2").select("bucket")
+    open_nodes = stored(placed.join(apart, "bucket").select("node", "part").distinct(), "open-nodes")
+    if open_nodes.isEmpty():
+        return parts
+    pairs = rare_item_pairs(open_nodes.join(sets, "node"), min_percent)
+    more = stored(compared(pairs, sets, min_percent), "further-links")
     return parts if more.isEmpty() else connected_components(links.union(more), "a", "b")

@@ -59,7 +59,7 @@ def similar_lines(lines: DataFrame, banded: DataFrame, min_percent: int) -> Data
         return texts.select("node", line_shingles(F.col("line")).alias("items"))
 
     buckets = banded.select("node", F.explode("bands").alias("bucket"))
-    return linked_components(buckets, sets_of, F.size, lambda a, b: F.size(F.array_intersect(a, b)), min_percent)
+    return linked_components(buckets, sets_of, min_percent)
 
 
 def dedupe_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from carelake import tables
 from carelake.llm.candidates import linked_components
@@ -74,15 +74,9 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block, first, held = [], i + 1, 0
 
 
-@F.pandas_udf(BinaryType())
-def packed_shingles(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: shingle_set((t or "").encode()).tobytes())
-
-
-@F.pandas_udf(LongType())
-def shared_shingles(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-                      for a, b in zip(left, right)], dtype="int64")
+@F.pandas_udf(ArrayType(LongType()))
+def shingles(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: shingle_set((text or "").encode()).view(np.int64))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -105,9 +99,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         met = nodes.join(classes.select("node", "row_key"), "node")
-        return rows.select("row_key", "text").join(met, "row_key").select("node", packed_shingles("text").alias("items")).dropDuplicates(["node"])
+        return rows.select("row_key", "text").join(met, "row_key").select("node", shingles("text").alias("items")).dropDuplicates(["node"])
 
-    parts = linked_components(buckets, sets_of, lambda items: (F.octet_length(items) / 8).cast("long"), shared_shingles, min_percent)
+    parts = linked_components(buckets, sets_of, min_percent)
     labelled = classes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("best"))
     shown = ["doc_id", "row_key", "n_shingles", "component_id", "keep_key"]

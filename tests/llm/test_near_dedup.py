@@ -47,6 +47,11 @@ def texts():
             text = list(text)
             for _ in range(draw.randint(0, 3)):
                 text[draw.randrange(len(text))] = draw.choice(words)
+    for _ in range(60):  # copies of one text, each changed on its own, so that many are linked only to some others
+        copy = list(text)
+        for _ in range(draw.randint(0, 5)):
+            copy[draw.randrange(len(copy))] = draw.choice(words)
+        rows.append(" ".join(copy))
     passage = " ".join(draw.choice(words) for _ in range(60))
     rows += [passage + " " + " ".join(draw.choice(words) for _ in range(25)) for _ in range(15)]
     rows += ["", None, " \n\t", "one two", "ONE  two", "one two three four five", "É one two three four", "é one two three four", "x " * 4000]

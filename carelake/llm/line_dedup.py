@@ -32,18 +32,20 @@ def line_shingles(line: Column) -> Column:
     return F.array_distinct(F.get(F.transform(F.array(words), shingles), F.lit(0)))
 
 
-def minhash_bands(hashes: Column) -> Column:
-    """One hash per band: of the three least shingle hashes after an exclusive-or with the band's mask.
+def with_bands(lines: DataFrame) -> DataFrame:
+    """Lines with one hash per band in ``bands`` in place of their text.
 
-    The masks differ in their leading bits, so each band orders the shingles anew. Two lines at similarity 0.75 share
-    a band with a probability above 0.99.
+    The shingle hashes lie in order on a ring, and a band has the three that follow its point on it, the points being evenly
+    spaced. That is a MinHash under the hash less the point, at the price of one sort for all bands. A point's place
+    among the hashes, sorted together with all points, tells how many hashes precede it. Two lines at
+    similarity 0.75 share a band with a probability of about 0.99.
     """
-    def least(band: int) -> Column:
-        mask = (band * 0x9E3779B97F4A7C15 + (band << 60)) % 2 ** 64
-        signed = F.lit(mask - 2 ** 64 if mask >= 2 ** 63 else mask)
-        return F.slice(F.sort_array(F.transform(hashes, lambda h: h.bitwiseXOR(signed))), 1, ROWS)
-
-    return F.array(*[F.xxhash64(F.lit(band), least(band)) for band in range(BANDS)])
+    points = [band * (2 ** 64 // BANDS) - 2 ** 63 for band in range(BANDS)]
+    hashed = lines.withColumn("hashes", line_shingles(F.col("line"))).drop("line")
+    placed = hashed.withColumns({"ring": F.sort_array("hashes"), "marked": F.sort_array(F.concat("hashes", F.array(*map(F.lit, points))))})
+    twice = placed.withColumn("ring", F.concat("ring", "ring"))
+    after = lambda band: F.slice("ring", (F.array_position("marked", F.lit(points[band])) - band).cast("int"), ROWS)
+    return twice.withColumn("bands", F.array(*[F.xxhash64(F.lit(band), after(band)) for band in range(BANDS)])).drop("hashes", "ring", "marked")
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -70,7 +72,7 @@ def dedupe_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, doc_id: str =
     Rows equal in doc_id and text count as one document. All columns keep their names and order.
     """
     lines = lines_of(docs, doc_id, text)
-    banded = stored(lines.withColumn("bands", F.get(F.transform(F.array(line_shingles(F.col("line"))), minhash_bands), F.lit(0))).drop("line"), "line-bands")
+    banded = stored(with_bands(lines), "line-bands")
     parts = similar_lines(lines, banded, min_percent)
     grouped = banded.drop("bands").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     place = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"), F.col("doc_key").alias("k"), F.col("line_no").alias("l"))

@@ -130,7 +130,7 @@ def _nearest(features: list[str], centres: list[tuple[int, list[float]]]):
     return best
 
 
-def patient_vital_clusters(observations: DataFrame, k: int = 4, seed: int = 42, max_rounds: int = 100) -> DataFrame:
+def patient_vital_clusters(observations: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Four clusters of patients by standardised mean vital signs.
 
     Spark ML's k-means|| gives the starting centres; Lloyd rounds then run in
@@ -149,15 +149,14 @@ def patient_vital_clusters(observations: DataFrame, k: int = 4, seed: int = 42,
     vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(scaled)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(vec)
     assigned = cut_lineage(km.transform(vec).drop("features").withColumn("cluster", F.col("cluster").cast("int")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         centres = [(r["cluster"], [r[z] for z in zcols]) for r in
                    assigned.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in zcols]).collect()]
         moved = assigned.withColumn("_next", _nearest(zcols, centres).cast("int"))
         moved = cut_lineage(moved)
         changed = moved.filter(F.col("_next") != F.col("cluster")).limit(1).count()
         assigned = moved.drop("cluster").withColumnRenamed("_next", "cluster")
-        if changed == 0:
-            break
     return assigned.select("patient_id", "cluster", *raw)
 
 

@@ -16,20 +16,17 @@ from carelake.llm.storage import stored
 BANDS, ROWS = 10, 3
 MIN_PERCENT = 75
 SHINGLE_CHARS = 12
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 
 
 def line_shingles(line: Column) -> Column:
     """Distinct hashes of a line's character shingles, upper and lower case alike.
 
-    A shingle starts at every word and has twelve characters of that word and the two after it. In lines of
-    mostly three-byte letters, those of scripts without spaces count as words of their own.
+    A shingle starts at every character and has twelve; a shorter line is one shingle. Repeated spaces count as one, and
+    those at the ends of a line do not count.
     """
-    low = F.lower(line)
-    words = F.array_remove(F.when(F.octet_length(low) > 2 * F.char_length(low), F.split(low, rf"\s+|(?<={UNSPACED})")).otherwise(F.split(low, " ")), "")
-    shingles = lambda all_words: F.transform(all_words, lambda word, i: F.xxhash64(
-        F.substring(F.concat_ws(" ", word, F.get(all_words, i + 1), F.get(all_words, i + 2)), 1, SHINGLE_CHARS)))
-    return F.array_distinct(F.get(F.transform(F.array(words), shingles), F.lit(0)))
+    plain = F.trim(F.regexp_replace(F.lower(line), " {2,}", " "))
+    every = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|^.{{1,{SHINGLE_CHARS - 1}}}\z))."
+    return F.array_distinct(F.transform(F.regexp_extract_all(plain, F.lit(every), 1), lambda shingle: F.xxhash64(shingle)))
 
 
 def with_bands(lines: DataFrame) -> DataFrame:

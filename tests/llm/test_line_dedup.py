@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 from carelake.llm.line_dedup import dedupe_lines
 
 
 def shingles(line):
-    words = [w for w in line.lower().split(" ") if w]
-    return {" ".join(words[i:i + 3])[:12] for i in range(len(words))}
+    plain = re.sub(" +", " ", line.lower()).strip(" ")
+    return {plain[i:i + 12] for i in range(max(len(plain) - 11, 1))}
 
 
 def brute(docs):
@@ -54,6 +55,23 @@ def test_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in result.collect()} == brute(docs)
 
 
+def test_lines_that_differ_late_in_a_word_stay(spark):
+    # Made-up addresses, code, table rows and mixed scripts.
+    groups = [
+        ["https://www.example.org/news/today", "https://www.example.com/shop", "https://www.example.net/a/long/path/to/one/page.html"],
+        ["self.assertEqual(foo, 1)", "self.assertEqual(bar, 1)", "self.assertEqual(total_of(first), 27)"],
+        ["2024-01-01T00\tnorth\t17\topen", "2024-01-01T00\tsouth\t99\tclosed", "2024-01-01T00,east,5,open"],
+        ["see chapter one: 春天的花园里有许多红色的花", "see chapter one: 冬天的河面上结了一层厚厚的冰"],
+        ["ភាសាខ្មែរជាភាសាផ្លូវការរបស់ប្រទេសកម្ពុជា", "ភាសាខ្មែរជាភាសាដែលមានអក្សរច្រើនជាងគេ"],
+    ]
+    near = ["https://www.example.org/library/books/history/volume-1/page-10", "https://www.example.org/library/books/history/volume-1/page-11",
+            "http://www.example.org/library/books/history/volume-1/page-10"]
+    docs = list(enumerate(line for group in [*groups, near] for line in group))
+    got = {r.doc_id: r.text for r in dedupe_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == brute(docs)
+    assert [line for i, line in docs if got[i]] == [line for group in groups for line in group] + near[:1]
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "same line"), (1, "same line\nother words here"), (1, "same line\nother words here")], "doc_id long, text string")
     got = sorted(map(tuple, dedupe_lines(docs).collect()), key=repr)

@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, lake_root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, lake_root: str) -> DataFrame:
-    """Every document, or piece of a long one, gets its place in a sequence of 2048 tokens."""
-    return pack_documents(docs)
+    """Every document, or piece of a long one, gets its place in a sequence of 2048 tokens, with its token ids."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

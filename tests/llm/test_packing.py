@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from carelake.llm.packing import pack_documents, plan_sequences
 from carelake.llm.tokens import encode, read_vocabulary, word_ids
 
@@ -70,3 +71,17 @@ def test_pieces_fill_sequences_without_gaps(spark):
             assert [p[0] for p in pieces] == list(range(len(pieces))) and sum(p[2] for p in pieces) == len(ids)
             assert all(p[2] == 2048 for p in pieces[1:])
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_sequences_of_the_pipeline_hold_the_token_ids(spark):
+    texts = TEXTS + ["alpha beta! " * 3000]
+    rows = corpus_pipeline.pack(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "").collect()
+    expected = {i: ids + [0] for i, ids in enumerate(library_ids(texts))}
+    sequences = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        ids, wanted = sequences.setdefault(r.sequence_id, ([], []))
+        assert r.offset == len(ids)
+        ids += np.frombuffer(r.ids, "<u4").tolist()
+        wanted += expected[r.doc_id][r.start:r.start + r.length]
+    assert all(ids == wanted for ids, wanted in sequences.values())
+    assert sum(len(ids) for ids, _ in sequences.values()) == sum(map(len, expected.values()))

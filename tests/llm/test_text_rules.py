@@ -69,5 +69,19 @@ def test_license_lines(spark):
         (3, "license", "s"), (4, None, "s"), (5, "", "s"), (6, "released under the MIT License " * 50, "s"),
         (7, "They were released under the old town bridge.", "s")], SCHEMA).withColumn("line", F.lit(1))
     got = licenses.find_licenses(docs).select("doc_id", "line_no", "license").collect()
-    assert sorted(map(tuple, got)) == [(1, 1, "MIT"), (2, 0, "GPL-2.0")]
+    assert sorted({tuple(r) for r in got}) == [(1, 1, "MIT"), (2, 0, "GPL-2.0"), (6, 0, "MIT")]
+    assert sum(r.doc_id == 6 for r in got) == 50
     assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_license_texts_headers_and_notices_in_running_text(spark):
+    other = "Some words of a made-up project page stand here and say nothing of terms.\n"
+    header = licenses.GNU_HEADER.format(name="General Public License", version=2).replace(" it ", " it\n# ")
+    texts = {name: text for name, text in licenses.TEXTS.items()}
+    cases = [(name, other + text + other, 1) for name, text in texts.items()] + [
+        ("GPL-2.0", other * 2 + header, 2), ("MIT", other + "Copyright 2020 X Inc. Released under the MIT License. All rights reserved.", 1),
+        ("CC-BY-4.0", "This work is licensed under a\nCreative Commons Attribution\n4.0 International License.\n" + other, 0)]
+    docs = spark.createDataFrame([(i, text, "s") for i, (_, text, _) in enumerate(cases)], SCHEMA)
+    got = {(r.doc_id, r.license): r.line_no for r in licenses.find_licenses(docs).collect()}
+    first_word = lambda text, line: line + next(n for n, part in enumerate(text.split("\n")[line:]) if re.search(r"\w", part))
+    assert got == {(i, name): first_word(text, line) for i, (name, text, line) in enumerate(cases)}

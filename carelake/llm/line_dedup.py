@@ -35,7 +35,8 @@ def with_bands(lines: DataFrame) -> DataFrame:
     The shingle hashes lie in order on a ring, and a band has the three that follow its point on it, the points being evenly
     spaced. That is a MinHash under the hash less the point, at the price of one sort for all bands. A point's place
     among the hashes, sorted together with all points, tells how many hashes precede it. Two lines at
-    similarity 0.75 share a band with a probability of about 0.99.
+    similarity 0.75 share a band with a probability of at least 0.99 if they have twelve or more different shingles
+    together. In a simulation with random hashes it was 0.97 for eight shingles and 0.85 for four.
     """
     points = [band * (2 ** 64 // BANDS) - 2 ** 63 for band in range(BANDS)]
     hashed = lines.withColumn("hashes", line_shingles(F.col("line"))).drop("line")

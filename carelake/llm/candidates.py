@@ -4,43 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import stored
 from carelake.operators.graph import connected_components
 
 
-def compared(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Those pairs (a, b) whose full sets have a Jaccard similarity of at least ``min_percent`` percent."""
+def compared(pairs: DataFrame, sets: DataFrame, min_percent: int, likely: Column | None = None) -> DataFrame:
+    """Those pairs (a, b) whose full sets have a Jaccard similarity of at least ``min_percent`` percent.
+
+    ``likely`` is a condition on the two sets, ``of_a`` and ``of_b``, that every such pair meets; it is tested first.
+    """
     side = lambda name: sets.select(F.col("node").alias(name), F.col("items").alias(f"of_{name}"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a").select(
-        "a", "b", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return both.filter(F.col("common") * 100 >= (F.col("total") - F.col("common")) * min_percent).select("a", "b")
+    both = pairs.join(side("b"), "b").join(side("a"), "a")
+    common = F.when(F.lit(True) if likely is None else likely, F.size(F.array_intersect("of_a", "of_b"))).cast("long")
+    counted = both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
+    return counted.filter(F.col("common") * 100 >= (F.col("total") - F.col("common")) * min_percent).select("a", "b")
 
 
-def rare_item_pairs(placed: DataFrame, min_percent: int) -> DataFrame:
-    """Every pair (a, b) of ``placed`` (node, part, items) in different parts that can be similar enough.
+def rare_items(placed: DataFrame, min_percent: int) -> DataFrame:
+    """The items by which sets of different parts can meet: item, node, part, n, own and left.
 
     Two sets of m and n items need at least min_percent * (m + n) / (100 + min_percent) common ones. With the items of each set in
-    one order, rarest first, the first common item then has at least that many left in both sets. So only the first
-    items of a set are looked up, and those of the smaller set up to an even earlier place. Copies
-    with many changes of their own begin with items that no other set has, and meet nobody.
+    one order, those of a single part first and then the rarest, the first common item then has at least that many
+    left in both sets. So only the first items of ``placed`` (node, part, items) are kept. ``own`` counts the items of a set that
+    no other part has: copies with many changes of their own begin with them, and meet nobody.
+    """
+    items = placed.select("node", "part", F.size("items").alias("n"), F.explode("items").alias("item"))
+    known = items.groupBy("item").agg(F.count(F.lit(1)).alias("sets"), F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    order = F.sort_array(F.collect_list(F.struct("sets", "item")))
+    ranked = items.join(known, "item").groupBy("node", "part", "n").agg(order.alias("order")).withColumn("own", F.col("n") - F.size("order"))
+    return ranked.select("node", "part", "n", "own", F.posexplode("order").alias("place", "at")) \
+        .select(F.col("at.item").alias("item"), "node", "part", "n", "own", (F.col("n") - F.col("own") - F.col("place")).alias("left")) \
+        .filter(F.col("left") * 100 >= F.col("n") * min_percent)
+
+
+def links_between_parts(placed: DataFrame, sets: DataFrame, links: DataFrame | None, min_percent: int, likely: Column | None = None) -> DataFrame:
+    """``links`` and enough further ones (a, b) to join all sets of ``placed`` (node, part, items) that are connected.
+
+    Sets that share a rare item are first compared with one of them, the one with the fewest items of its own: of a
+    group of copies it is the closest to all others. Only sets that are then still apart are compared with the others of their item.
     """
-    items = placed.select("node", "part", F.explode("items").alias("item"))
-    known = items.groupBy("item").agg(F.count(F.lit(1)).alias("sets"), F.min("part").alias("low"), F.max("part").alias("high"))
-    order = F.sort_array(F.collect_list(F.struct("sets", "item", (F.col("low") < F.col("high")).alias("meets"))))
-    ranked = items.join(known, "item").groupBy("node", "part").agg(order.alias("order")).withColumn("n", F.size("order"))
-    first = stored(ranked.select("node", "part", "n", F.posexplode("order").alias("place", "at"))
-                   .withColumn("left", F.col("n") - F.col("place"))
-                   .filter(F.col("at.meets") & (F.col("left") * 100 >= F.col("n") * min_percent))
-                   .select(F.col("at.item").alias("item"), "node", "part", "n", "left"), "rare-items")
-    enough = lambda left, total: F.col(left) * (100 + min_percent) >= total * min_percent
-    small = first.filter(enough("left", 2 * F.col("n")))
-    large = first.select("item", *[F.col(c).alias(f"{c}_b") for c in ("node", "part", "n", "left")])
-    total = F.col("n") + F.col("n_b")
-    meet = (F.struct("n", "node") < F.struct("n_b", "node_b")) & (F.col("part") != F.col("part_b")) & enough("left", total) & enough("left_b", total)
-    return small.join(large, "item").filter(meet).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+    rare = stored(rare_items(placed, min_percent), "rare-items")
+    if rare.isEmpty():
+        return links
+    enough = lambda a, b: F.least(f"{a}.left", f"{b}.left") * (100 + min_percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * min_percent
+    row = F.struct("own", "node", "part", "n", "left")
+    chosen = rare.groupBy("item").agg(F.min(row).alias("x"))
+    near = rare.select("item", row.alias("y")).join(chosen, "item").filter((F.col("x.part") != F.col("y.part")) & enough("x", "y"))
+    found = compared(near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, min_percent, likely)
+    links = stored(found if links is None else links.union(found), "links")
+
+    parts = connected_components(links, "a", "b")
+    now = stored(rare.join(parts, "node", "left").withColumn("part", F.coalesce("component", "part")).drop("component"), "parts-of-items")
+    split = now.groupBy("item").agg(F.min(row).alias("x"), F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    open_ = now.select("item", row.alias("y")).join(split.select("item", F.col("x.part").alias("main")), "item")
+    apart = open_.filter("y.part <> main").select("item", F.col("y").alias("x"))
+    once = (F.col("y.part") == F.col("main")) | (F.col("x.node") < F.col("y.node"))
+    rest = open_.join(apart, "item").filter((F.col("x.part") != F.col("y.part")) & once & enough("x", "y"))
+    pairs = stored(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "pairs-apart")
+    return links if pairs.isEmpty() else links.union(stored(compared(pairs, sets, min_percent, likely), "links-apart"))
 
 
 def linked_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame], min_percent: int) -> DataFrame:
@@ -63,6 +87,4 @@ def linked_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFra
     open_nodes = stored(placed.join(apart, "bucket").select("node", "part").distinct(), "open-nodes")
     if open_nodes.isEmpty():
         return parts
-    pairs = rare_item_pairs(open_nodes.join(sets, "node"), min_percent)
-    more = stored(compared(pairs, sets, min_percent), "further-links")
-    return parts if more.isEmpty() else connected_components(links.union(more), "a", "b")
+    return connected_components(links_between_parts(open_nodes.join(sets, "node"), sets, links, min_percent), "a", "b")

@@ -21,16 +21,24 @@ def read_vocabulary(folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY).read_bytes()
 
 
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Ids by token of a rank file's content."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
 class UnusualSpace(ValueError):
     """White space next to a space: the pieces around it depend on each other."""
 
 
 class WordIds(dict):
-    """Ids of a word with its leading space, as little-endian 32-bit numbers, computed when first needed."""
+    """Ids of a word with its leading space, as little-endian 32-bit numbers, computed when first needed.
+
+    With ``plain``, the name of a special token in a text is ordinary text.
+    """
 
-    def __init__(self, vocabulary: bytes) -> None:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+    def __init__(self, vocabulary: bytes, plain: bool) -> None:
+        special = {} if plain else END_OF_TEXT
+        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens=special)
 
     def ids(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
@@ -45,8 +53,8 @@ class WordIds(dict):
 
 
 @lru_cache(1)
-def word_ids(vocabulary: bytes) -> WordIds:
-    return WordIds(vocabulary)
+def word_ids(vocabulary: bytes, plain: bool = False) -> WordIds:
+    return WordIds(vocabulary, plain)
 
 
 def encode(text: str | None, words: WordIds) -> bytes:

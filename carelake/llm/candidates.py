@@ -31,11 +31,12 @@ def rare_items(placed: DataFrame, min_percent: int) -> DataFrame:
     left in both sets. So only the first items of ``placed`` (node, part, items) are kept. ``own`` counts the items of a set that
     no other part has: copies with many changes of their own begin with them, and meet nobody.
     """
-    items = placed.select("node", "part", F.size("items").alias("n"), F.explode("items").alias("item"))
+    items = placed.select("node", "part", F.explode("items").alias("item"))
     known = items.groupBy("item").agg(F.count(F.lit(1)).alias("sets"), F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
     order = F.sort_array(F.collect_list(F.struct("sets", "item")))
-    ranked = items.join(known, "item").groupBy("node", "part", "n").agg(order.alias("order")).withColumn("own", F.col("n") - F.size("order"))
-    return ranked.select("node", "part", "n", "own", F.posexplode("order").alias("place", "at")) \
+    ranked = items.drop("part").join(known.select("item", "sets"), "item").groupBy("node").agg(order.alias("order"))
+    sized = ranked.join(placed.select("node", "part", F.size("items").alias("n")), "node").withColumn("own", F.col("n") - F.size("order"))
+    return sized.select("node", "part", "n", "own", F.posexplode("order").alias("place", "at")) \
         .select(F.col("at.item").alias("item"), "node", "part", "n", "own", (F.col("n") - F.col("own") - F.col("place")).alias("left")) \
         .filter(F.col("left") * 100 >= F.col("n") * min_percent)
 

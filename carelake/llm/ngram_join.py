@@ -73,7 +73,7 @@ def join_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, first, held, block = batch.column(2).cast(pa.binary()), 0, 0, []
+            texts, first, held, block = batch.column(3).cast(pa.binary()), 0, 0, []
             for i, value in enumerate(texts):
                 items = shingle_set(value.as_py())
                 block.append((first_items(items, min_percent), len(items), items.sum(), mix(items).sum()))
@@ -82,24 +82,25 @@ def join_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     low, sizes, set_a, set_b = zip(*block)
                     ends = np.cumsum([0, *map(len, low)]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0)[first:i + 1], batch.column(1)[first:i + 1], pa.array(sizes, pa.int64()), pa.array(np.array(set_a, np.uint64).view(np.int64)),
+                        [*(column[first:i + 1] for column in batch.columns[:3]), pa.array(sizes, pa.int64()), pa.array(np.array(set_a, np.uint64).view(np.int64)),
                          pa.array(np.array(set_b, np.uint64).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(low).view(np.int64)))],
-                        ["doc_id", "row_key", *SET_KEY[2:], *SET_KEY[:2], "low"])
+                        ["doc_id", "row_key", "row", "n_shingles", "set_a", "set_b", "low"])
                     first, held, block = i + 1, 0, []
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    found = stored(rows.mapInArrow(describe, f"doc_id {kind}, row_key long, n_shingles long, set_a long, set_b long, low array<long>"), "first-shingles")
+    kind, numbered = rows.schema["doc_id"].dataType.simpleString(), rows.select("doc_id", "row_key", F.monotonically_increasing_id().alias("row"), "text")
+    found = stored(numbered.mapInArrow(describe, f"doc_id {kind}, row_key long, row long, n_shingles long, set_a long, set_b long, low array<long>"), "first-shingles")
     named = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"))
-    classes = stored(found.filter("n_shingles > 0").groupBy(*SET_KEY).agg(F.min("row_key").alias("row_key"), F.min(named).alias("first"))
-                     .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
-
-    items = found.select("row_key", "n_shingles", "set_a", F.explode("low").alias("item"))
-    met = items.groupBy("item").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).filter("low < high").select("item")
-    shared = items.join(met, "item").groupBy("row_key", "n_shingles").agg(F.count(F.lit(1)).alias("shared"))
-    able = shared.filter(enough_shared(F.col("shared"), F.col("n_shingles"), min_percent)).select("row_key")
-    nodes = stored(classes.join(able, "row_key").select("node", "row_key"), "classes-that-share")
-    sets = stored(rows.select("row_key", "text").join(nodes, "row_key").dropDuplicates(["node"]).select("node", sorted_shingles("text").alias("items")), "shared-sets")
+    classes = stored(found.filter("n_shingles > 0").groupBy(*SET_KEY).agg(F.min(F.struct("row", "row_key")).alias("of"), F.min(named).alias("first"))
+                     .select(*SET_KEY, "of.*", "first").withColumnRenamed("row", "node"), "shingle-classes")
+
+    items = found.select("row", F.explode("low").alias("item"))
+    met = items.groupBy("item").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("item")
+    shared = items.join(met, "item").groupBy(F.col("row").alias("node")).agg(F.count(F.lit(1)).alias("shared"))
+    able = stored(classes.join(shared, "node").filter(enough_shared(F.col("shared"), F.col("n_shingles"), min_percent)).select("node", "row_key"), "classes-that-share")
+    # The texts are shuffled at every size of the corpus, so that costs grow in proportion.
+    chosen = rows.select("row_key", "text").join(able.hint("merge"), "row_key").dropDuplicates(["node"])
+    sets = stored(chosen.select("node", sorted_shingles("text").alias("items")), "shared-sets")
 
     links = links_between_parts(sets.withColumn("part", F.col("node")), sets, None, min_percent, share_first_and_last(min_percent))
     labelled = classes.withColumn("component", F.col("node"))

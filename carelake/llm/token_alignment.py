@@ -27,8 +27,8 @@ from carelake.llm.storage import stored
 from carelake.llm.tokens import PATTERN, read_ranks, read_vocabulary
 
 PIECE_MODEL = "piece_bpe_32k.model"
-KEPT_WORDS, KEPT_CHARS = 500_000, 1 << 25
-BLOCK_BYTES = 1 << 24
+KEPT_WORDS, KEPT_CHARS = 300_000, 1 << 24
+BLOCK_CHARS = 1 << 21
 # No token of either kind crosses a space between two words, but other white space around it may belong together.
 BETWEEN_WORDS, SPACE_AROUND = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s \s")
 
@@ -69,7 +69,6 @@ class AlignedWords:
         # Single bytes come first, so that a piece of the same bytes takes their place.
         same = {self.b.tokens[i]: i for i in sorted(range(len(self.b.tokens)), key=lambda i: not self.second.is_byte(i))}
         self.same = np.array([same.get(token, -1) for token in self.a.tokens])
-        self.version = 0
         self.clear()
 
     def piece_bytes(self, i: int) -> bytes:
@@ -78,8 +77,10 @@ class AlignedWords:
             return bytes([int(piece[1:-1], 16)])
         return b"" if self.second.is_control(i) or self.second.is_unknown(i) else piece.replace("▁", " ").encode()
 
+    def full(self) -> bool:
+        return len(self.place) > KEPT_WORDS or self.chars > KEPT_CHARS
+
     def clear(self) -> None:
-        self.version += 1
         self.place, self.groups, self.chars = {}, [], 0
         self.sizes, self.starts, self.links = np.empty((0, 3), np.int64), np.zeros(1, np.int64), np.empty(0, np.int64)
 
@@ -114,8 +115,6 @@ class AlignedWords:
 
     def rows(self, texts: list[str | None]) -> list[np.ndarray]:
         """Rows of the words of every text; none if it is null or empty or does not come back byte by byte."""
-        if len(self.place) > KEPT_WORDS or self.chars > KEPT_CHARS:
-            self.clear()
         split = [text.split(" ") if text else [] for text in texts]
         split = [BETWEEN_WORDS.split(text) if text and (not all(words) or SPACE_AROUND.search(text)) else words for text, words in zip(texts, split)]
         new = list(set(chain.from_iterable(split)) - self.place.keys())
@@ -135,7 +134,7 @@ def blocks(texts: list[str | None]) -> Iterator[slice]:
     first = held = 0
     for i, text in enumerate(texts):
         held += len(text or "")
-        if held >= BLOCK_BYTES or i == len(texts) - 1:
+        if held >= BLOCK_CHARS or i == len(texts) - 1:
             yield slice(first, i + 1)
             first, held = i + 1, 0
 
@@ -148,16 +147,27 @@ def count_links(texts: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     """
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = aligned_words(ranks, model)
-        same, other = np.zeros(len(known.same), np.int64), pd.Series(dtype=np.int64)
+        same, other, times = np.zeros(len(known.same), np.int64), pd.Series(dtype=np.int64), np.zeros(0, np.int64)
+
+        def add_links() -> pd.Series:
+            """Add what the known words have so far: equal bytes to the vector, other pairs to the returned counts."""
+            links, n = known.links[:known.starts[len(times)]], np.repeat(times, known.sizes[:len(times), 2])
+            own = links < len(same)
+            np.add.at(same, links[own], n[own])
+            rest = ~own & (n > 0)
+            return pd.concat([other, pd.Series(n[rest], links[rest])]).groupby(level=0).sum()
+
         for batch in batches:
             texts = batch["text"].tolist()
             for part in blocks(texts):
+                if known.full():
+                    other, times = add_links(), times[:0]
+                    known.clear()
                 rows = np.concatenate(known.rows(texts[part]))
-                times = np.repeat(np.bincount(rows, minlength=len(known.sizes)), known.sizes[:, 2])
-                own = known.links < len(same)
-                np.add.at(same, known.links[own], times[own])
-                rest = ~own & (times > 0)
-                other = pd.concat([other, pd.Series(times[rest], known.links[rest])]).groupby(level=0).sum()
+                found = np.bincount(rows, minlength=len(known.sizes))
+                found[:len(times)] += times
+                times = found
+        other = add_links()
         used = np.flatnonzero(same)
         links = np.r_[used, other.index.to_numpy(np.int64)]
         a, b = known.pairs(links)
@@ -183,13 +193,14 @@ def align_documents(docs: DataFrame, ranks: bytes, model: bytes, doc_id: str = "
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (a, b, links, best) = aligned_words(ranks, model), shared.value.T
-        width, version, scores = len(known.b.tokens), 0, np.empty((0, 2), np.int64)
+        width, scores = len(known.b.tokens), np.empty((0, 2), np.int64)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for part in blocks(texts):
+                if known.full():
+                    known.clear()
+                    scores = scores[:0]
                 found = known.rows(texts[part])
-                if version != known.version:
-                    version, scores = known.version, np.empty((0, 2), np.int64)
                 x, y = known.pairs(known.links[known.starts[len(scores)]:])
                 at = np.minimum(np.searchsorted(a * width + b, x * width + y), len(a) - 1)
                 sums = np.r_[[[0, 0]], np.cumsum(np.column_stack([best[at], links[at]]), axis=0)] if len(at) else np.zeros((1, 2), np.int64)

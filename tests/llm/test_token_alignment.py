@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from carelake.llm import token_alignment
 from carelake.llm.token_alignment import PIECE_MODEL, align_documents, build_token_alignment
 from carelake.llm.tokens import read_vocabulary
 
@@ -81,3 +82,16 @@ def test_report_over_a_lake(spark, tmp_path):
     spark.createDataFrame([(1, "The wards"), (2, "")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r for r in build_token_alignment(spark, str(tmp_path)).collect()}
     assert tuple(found[2]) == (2, 0, 0, 0, 0, 0, 0, "") and len(found[1].groups_sha256) == len(hashlib.sha256().hexdigest())
+
+
+def test_words_beyond_the_kept_ones(expected, monkeypatch):
+    """With room for a few words only, the tokens stay the same."""
+    known = token_alignment.AlignedWords(read_vocabulary(FOLDER), open(f"{FOLDER}/{PIECE_MODEL}", "rb").read())
+    monkeypatch.setattr(token_alignment, "KEPT_WORDS", 3)
+    sizes = []
+    for text in TEXTS:
+        if known.full():
+            known.clear()
+        rows, = known.rows([text])
+        sizes.append(tuple(known.sizes[rows].sum(0)))
+    assert sizes == [row[1:4] for row in expected]

@@ -23,11 +23,6 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))
 
 
-def days_between(start: Column | str, end: Column | str) -> Column:
-    """Fractional days from start to end."""
-    return micros_between(start, end) / F.lit(float(MICROS_PER_DAY))
-
-
 def add_hours(ts: Column | str, hours: Column | str | int) -> Column:
     n = F.lit(hours) if isinstance(hours, int) else _col(hours)
     return F.timestamp_add("HOUR", n, _col(ts))
@@ -39,9 +34,9 @@ def hour_start(ts: Column | str) -> Column:
     return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), c))
 
 
-def iso_date(c: Column | str) -> Column:
-    """YYYY-MM-DD text of a date or timestamp."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time."""
+    return micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def ntz_lit(value) -> Column:

@@ -1,64 +1,89 @@
-"""Streaming jobs over landed records: silver readings, alerts, admissions, file ingestion.
+"""Streaming jobs over landed records: silver readings, alerts, admissions, readings by unit, file ingestion.
 
-All four consume a file stream of a landed table in arrival order and keep
-their state in tables under one state folder, next to Spark's own stream
-checkpoint:
+Rows are taken in arrival order, the order of ``landed_at``. What a job must remember lies in Spark's own state store,
+so a micro-batch never reads earlier output again:
 
-* silver readings keep the first arrival per observation id;
-* heart-rate alerts count qualifying first arrivals per patient and clock
-  hour, emitting a window once no on-time reading can still arrive;
-* hourly admissions keep distinct (provider, hour, encounter) triples of
-  on-time rows and write late rows to a side table;
-* landing ingestion copies and logs each landed file once.
+* an aggregate keeps the first arrival of every id and passes it on once;
+* heart-rate windows count in a state per patient and hour, whose timer fires when no on-time reading can still land;
+* readings and stays wait for each other in a join of two streams with a time bound.
 
-Arrival order is the order of ``landed_at`` (or file modification time), so a
-window whose deadline lies before the latest arrival seen is final.
+A job with several such steps runs them one after the other; each step reads the table that the step before it
+appends to. Every step has its own checkpoint, and a restarted run goes on where the last one stopped.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carelake import tables
-from carelake.functions.time import hour_start, ntz_lit
-from carelake.operators.relational import first_per_key
+from carelake.functions.time import epoch_micros, hour_start, ntz_lit
+from carelake.operators.relational import ordering_struct, require_not_null
 from carelake.plans import ingest
-from carelake.plans.entities import ENCOUNTERS, OBSERVATIONS
+from carelake.plans.entities import ENCOUNTERS, OBSERVATIONS, Entity
 from carelake.plans.silver import cleaned_columns
 from carelake.session import scratch_path
 from carelake.streaming.sinks import BatchTable, file_stream, run_until_caught_up
 
-SILVER_OBSERVATION_SCHEMA = T.StructType([
-    T.StructField("observation_id", T.StringType()), T.StructField("patient_id", T.StringType()),
-    T.StructField("encounter_id", T.StringType()), T.StructField("observation_code", T.StringType()),
-    T.StructField("observation_value", T.DoubleType()), T.StructField("unit", T.StringType()),
-    T.StructField("effective_time", T.TimestampNTZType()), T.StructField("abnormal_flag", T.BooleanType()),
-    T.StructField("source_file", T.StringType()), T.StructField("landed_at", T.TimestampNTZType())])
 
-
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """Cleaned usable readings of a batch, one per id: earliest landed_at, then silver order."""
-    cleaned = cleaned_columns(batch, OBSERVATIONS) \
-        .filter(F.col("observation_id").isNotNull() & F.col("patient_id").isNotNull())
-    order = ["landed_at", *[c for c in OBSERVATIONS.survivor_order if c != "landed_at"]]
-    return first_per_key(cleaned, ["observation_id"], order)
+def silver_schema(entity: Entity) -> T.StructType:
+    return T.StructType([T.StructField(c, T.DataType.fromDDL(entity.silver_type(c))) for c in entity.silver_columns])
 
 
 @dataclass(frozen=True)
 class StreamState:
-    """Folder holding a streaming job's checkpoint and state tables."""
+    """Folder holding a streaming job's checkpoints and output tables."""
     root: str
 
     def table(self, name: str, schema: T.StructType) -> BatchTable:
         return BatchTable(f"{self.root.rstrip('/')}/{name}", schema)
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root.rstrip('/')}/_checkpoint"
+    def checkpoint(self, step: str) -> str:
+        return f"{self.root.rstrip('/')}/_checkpoints/{step}"
+
+
+# ---------------------------------------------------------------- first arrivals
+
+def newly_seen(stream: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The first row of every key, in the micro-batch that brings it; of rows in one batch the first in ``order``.
+
+    The aggregate also keeps the times of the first and the last batch with the key. They are equal only in the batch
+    that first has it, and a batch that is run again after a stop keeps its time.
+    """
+    others = [c for c in stream.columns if c not in keys]
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys) \
+        .agg(F.min(ordering_struct([*order, "batch_time"], others)).alias("row"), F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
+    return seen.filter("first = last").select(*keys, *[F.col(f"row.{c}").alias(c) for c in others])
+
+
+def keep_first_arrivals(spark: SparkSession, source: str, entity: Entity, sink: BatchTable, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Append the first usable arrival of every id to ``sink``, cleaned like the silver table."""
+    rows = require_not_null(cleaned_columns(file_stream(spark, source, max_files_per_trigger), entity), entity.required)
+    order = ["landed_at", *[c for c in entity.survivor_order if c != "landed_at"]]
+    run_until_caught_up(newly_seen(rows, [entity.key], order), sink.write, checkpoint, "update")
+
+
+END_BATCH, END_TIME = 2 ** 31, dt.datetime(2200, 1, 1)  # pandas ends in 2262
+
+
+def end_stream(spark: SparkSession, sink: BatchTable, key: str) -> None:
+    """Mark the end of an arrivals table with a row that has nothing but an empty key and a late ``landed_at``. It closes all that is still open."""
+    filled = {key: F.lit(""), "landed_at": ntz_lit(END_TIME)}
+    if not sink.has_batch(spark, END_BATCH):
+        sink.write(spark.range(1).select(*[filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in sink.schema]), END_BATCH)
+
+
+def arrival_stream(spark: SparkSession, sink: BatchTable, time: str, disorder: str) -> DataFrame:
+    """An arrivals table as a stream whose clock is ``landed_at``, as instant ``time``; rows may be out of order by ``disorder``."""
+    rows = file_stream(spark, sink.path).drop("batch_id")
+    return rows.withColumn(time, F.timestamp_micros(epoch_micros("landed_at"))).withWatermark(time, disorder)
 
 
 # ---------------------------------------------------------------- silver readings
@@ -66,84 +91,111 @@ class StreamState:
 def stream_silver_observations(spark: SparkSession, source: str, state: StreamState,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean landed readings into silver as files arrive; later arrivals of a kept id are ignored."""
-    sink = state.table("silver_observations", SILVER_OBSERVATION_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch)
-        kept = sink.read(spark, before=batch_id).select("observation_id")
-        sink.write(fresh.join(kept, "observation_id", "left_anti"), batch_id)
-
-    run_until_caught_up(file_stream(spark, source, max_files_per_trigger), handle, state.checkpoint)
+    sink = state.table("silver_observations", silver_schema(OBSERVATIONS))
+    keep_first_arrivals(spark, source, OBSERVATIONS, sink, state.checkpoint("silver_observations"), max_files_per_trigger)
     return sink.read(spark).drop("batch_id")
 
 
 # ---------------------------------------------------------------- heart-rate alerts
 
+LATENESS_HOURS = 48
 ALERT_SCHEMA = T.StructType([
     T.StructField("patient_id", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("abnormal_readings", T.LongType()), T.StructField("max_value", T.DoubleType())])
-OPEN_WINDOW_SCHEMA = ALERT_SCHEMA
-SEEN_SCHEMA = T.StructType([T.StructField("observation_id", T.StringType())])
-CLOCK_SCHEMA = T.StructType([T.StructField("max_landed_at", T.TimestampNTZType())])
 
 
-def qualifying_heart_rates(readings: DataFrame, allowed_lateness_hours: int = 2) -> DataFrame:
-    """Readings above 120 bpm with patient and time, that landed within the window allowance."""
-    hr = readings.filter((F.col("observation_code") == "heart_rate") & (F.col("observation_value") > 120)
-                         & F.col("patient_id").isNotNull() & F.col("effective_time").isNotNull())
-    w = hour_start("effective_time")
-    deadline = F.timestamp_add("HOUR", F.lit(1 + allowed_lateness_hours), w)
-    return hr.withColumn("window_start", w).filter(F.col("landed_at") <= deadline)
+def on_time(start: Column, lateness_hours: int) -> Column:
+    """Whether a row landed at most ``lateness_hours`` after the clock hour that begins at ``start``."""
+    return F.col("landed_at") <= F.timestamp_add("HOUR", F.lit(1 + lateness_hours), start)
 
 
-def stream_abnormal_heart_rate_alerts(spark: SparkSession, source: str, state: StreamState,
-                                      threshold: int = 3, allowed_lateness_hours: int = 2,
-                                      flush: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Alerts for three or more qualifying readings of a patient within one clock hour.
+def fast_heart_rate(lateness_hours: int) -> Column:
+    """Readings above 120 bpm with a time, that landed within the allowance."""
+    return (F.col("observation_code") == "heart_rate") & (F.col("observation_value") > 120) & F.col("effective_time").isNotNull() \
+        & on_time(hour_start("effective_time"), lateness_hours)
 
-    Open windows are kept as a small state table; a window is emitted once,
-    when the latest arrival passes its deadline.  With ``flush`` the windows
-    still open at the end of the available input are emitted too.
-    """
-    seen = state.table("seen_ids", SEEN_SCHEMA)
-    open_windows = state.table("open_windows", OPEN_WINDOW_SCHEMA)
-    alerts = state.table("alerts", ALERT_SCHEMA)
-    clock = state.table("clock", CLOCK_SCHEMA)
-    lateness = 1 + allowed_lateness_hours
-
-    def latest_open(before: int | None) -> DataFrame:
-        """Open windows as left by the last committed batch (the clock has a row for every batch)."""
-        last = clock.read(spark, before=before).agg(F.max("batch_id")).first()[0]
-        state = open_windows.read(spark, before=before)
-        if last is None:
-            return state.filter(F.lit(False)).drop("batch_id")
-        return state.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch).join(seen.read(spark, before=batch_id).select("observation_id"),
-                                           "observation_id", "left_anti")
-        seen.write(fresh.select("observation_id"), batch_id)
-        counts = qualifying_heart_rates(fresh, allowed_lateness_hours).groupBy("patient_id", "window_start") \
-            .agg(F.count(F.lit(1)).alias("abnormal_readings"), F.max("observation_value").alias("max_value"))
-        merged = latest_open(batch_id).unionByName(counts).groupBy("patient_id", "window_start").agg(
-            F.sum("abnormal_readings").cast("long").alias("abnormal_readings"), F.max("max_value").alias("max_value"))
-        now = clock.read(spark, before=batch_id).agg(F.max("max_landed_at")).first()[0]
-        batch_max = batch.agg(F.max(F.col("landed_at").cast("timestamp_ntz"))).first()[0]
-        now = max([t for t in (now, batch_max) if t is not None], default=None)
-        clock.write(spark.createDataFrame([(now,)], CLOCK_SCHEMA), batch_id)
-        if now is None:
-            open_windows.write(merged, batch_id)
+def stream_abnormal_heart_rate_alerts(spark: SparkSession, source: str, state: StreamState, threshold: int = 3,
+                                      lateness_hours: int = LATENESS_HOURS, disorder: str = "1 hour", end_of_input: bool = False,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for ``threshold`` or more fast heart rates of a patient within one clock hour, each reading counted once.
+
+    An alert is written once, when its hour can get no more on-time readings. ``end_of_input`` says that nothing will land
+    any more: it closes all hours, and readings that land later are ignored. Returns all alerts so far.
+    """
+    arrivals, alerts = state.table("arrivals", silver_schema(OBSERVATIONS)), state.table("alerts", ALERT_SCHEMA)
+    keep_first_arrivals(spark, source, OBSERVATIONS, arrivals, state.checkpoint("arrivals"), max_files_per_trigger)
+    if end_of_input:
+        end_stream(spark, arrivals, "observation_id")
+
+    def count_hour(key: tuple, batches: Iterator[pd.DataFrame], hour: GroupState) -> Iterator[pd.DataFrame]:
+        patient, start = key
+        if hour.hasTimedOut:
+            readings, top = hour.get
+            hour.remove()
+            if readings >= threshold:
+                yield pd.DataFrame({"patient_id": [patient], "start": [start], "abnormal_readings": [readings], "max_value": [top]})
             return
-        closed = F.timestamp_add("HOUR", F.lit(lateness), F.col("window_start")) < ntz_lit(now)
-        alerts.write(merged.filter(closed & (F.col("abnormal_readings") >= threshold)), batch_id)
-        open_windows.write(merged.filter(~closed), batch_id)
+        values = pd.concat([batch["observation_value"] for batch in batches])
+        if patient is not None:  # the end of the input has no patient
+            readings, top = hour.get if hour.exists else (0, float("-inf"))
+            hour.update((readings + len(values), max(top, float(values.max()))))
+            hour.setTimeoutTimestamp(int(start) // 1000 + (1 + lateness_hours) * 3_600_000 + 1)
+
+    readings = arrival_stream(spark, arrivals, "arrived", disorder)
+    wanted = readings.filter(F.col("patient_id").isNull() | fast_heart_rate(lateness_hours))
+    keyed = wanted.select("patient_id", epoch_micros(hour_start("effective_time")).alias("start"), "observation_value", "arrived")
+    found = keyed.groupBy("patient_id", "start").applyInPandasWithState(
+        count_hour, "patient_id string, start long, abnormal_readings long, max_value double", "readings long, top double", "append", GroupStateTimeout.EventTimeTimeout)
+    start = F.timestamp_add("MICROSECOND", F.col("start"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    run_until_caught_up(found.withColumn("window_start", start), alerts.write, state.checkpoint("alerts"))
+    return alerts.read(spark).drop("batch_id")
+
 
-    run_until_caught_up(file_stream(spark, source, max_files_per_trigger), handle, state.checkpoint)
-    emitted = alerts.read(spark).drop("batch_id")
-    if flush:
-        remaining = latest_open(None)
-        emitted = emitted.unionByName(remaining.filter(F.col("abnormal_readings") >= threshold))
-    return emitted
+# ---------------------------------------------------------------- readings by unit
+
+UNIT_READING_SCHEMA = T.StructType([
+    T.StructField("observation_id", T.StringType()), T.StructField("encounter_id", T.StringType()), T.StructField("hospital_unit", T.StringType()),
+    T.StructField("observation_code", T.StringType()), T.StructField("observation_value", T.DoubleType()),
+    T.StructField("effective_time", T.TimestampNTZType()), T.StructField("matched_at", T.TimestampNTZType())])
+
+
+def stream_readings_by_unit(spark: SparkSession, observations: str, encounters: str, state: StreamState, within_days: int = 7, disorder: str = "1 day",
+                            end_of_input: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Readings with the hospital unit of their stay, whichever of the two lands first.
+
+    The first arrivals of both are joined as streams; they match if they landed at most ``within_days`` apart. A reading
+    waits that long for its stay and then goes to the side output, see ``readings_without_stay``. ``end_of_input`` says that
+    nothing will land any more, and sends all waiting readings there. Returns all matched readings so far.
+    """
+    readings, stays = state.table("readings", silver_schema(OBSERVATIONS)), state.table("stays", silver_schema(ENCOUNTERS))
+    matched, alone = state.table("matched", UNIT_READING_SCHEMA), state.table("without_stay", UNIT_READING_SCHEMA)
+    keep_first_arrivals(spark, observations, OBSERVATIONS, readings, state.checkpoint("readings"), max_files_per_trigger)
+    keep_first_arrivals(spark, encounters, ENCOUNTERS, stays, state.checkpoint("stays"), max_files_per_trigger)
+    if end_of_input:
+        end_stream(spark, readings, "observation_id")
+        end_stream(spark, stays, "encounter_id")
+
+    left = arrival_stream(spark, readings, "read_at", disorder).select(
+        "observation_id", "encounter_id", "observation_code", "observation_value", "effective_time", "landed_at", "read_at")
+    right = arrival_stream(spark, stays, "stay_at", disorder).select(
+        F.col("encounter_id").alias("stay_id"), "hospital_unit", F.col("landed_at").alias("stay_landed_at"), "stay_at")
+    near = F.expr(f"encounter_id = stay_id AND read_at BETWEEN stay_at - INTERVAL {within_days} DAYS AND stay_at + INTERVAL {within_days} DAYS")
+    joined = left.join(right, near, "leftOuter").withColumn("matched_at", F.when(F.col("stay_id").isNotNull(), F.greatest("landed_at", "stay_landed_at")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        matched.write(rows.filter("stay_id IS NOT NULL"), batch_id)
+        alone.write(rows.filter("stay_id IS NULL"), batch_id)
+        rows.unpersist()
+
+    run_until_caught_up(joined, write, state.checkpoint("matched"))
+    return matched.read(spark).drop("batch_id")
+
+
+def readings_without_stay(spark: SparkSession, state: StreamState) -> DataFrame:
+    """Readings that found no stay in time."""
+    return state.table("without_stay", UNIT_READING_SCHEMA).read(spark).drop("batch_id", "hospital_unit", "matched_at")
 
 
 # ---------------------------------------------------------------- hourly admissions
@@ -157,26 +209,17 @@ LATE_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType())])
 
 
-def stream_provider_hourly_admissions(spark: SparkSession, source: str, state: StreamState,
-                                      allowed_lateness_hours: int = 24,
+def stream_provider_hourly_admissions(spark: SparkSession, source: str, state: StreamState, lateness_hours: int = 24,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct on-time admissions per provider and clock hour of admission; late rows go aside."""
-    seen = state.table("admissions", ADMISSION_SCHEMA)
-    late = state.table("late_rows", LATE_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = cleaned_columns(batch, ENCOUNTERS).filter(
-            F.col("encounter_id").isNotNull() & F.col("provider_id").isNotNull() & F.col("admit_time").isNotNull())
-        rows = rows.withColumn("window_start", hour_start("admit_time"))
-        deadline = F.timestamp_add("HOUR", F.lit(1 + allowed_lateness_hours), F.col("window_start"))
-        on_time = rows.filter(F.col("landed_at") <= deadline)
-        late.write(rows.filter(F.col("landed_at") > deadline), batch_id)
-        triples = on_time.select("provider_id", "window_start", "encounter_id").distinct()
-        known = seen.read(spark, before=batch_id).drop("batch_id")
-        seen.write(triples.join(known, ["provider_id", "window_start", "encounter_id"], "left_anti"), batch_id)
-
-    run_until_caught_up(file_stream(spark, source, max_files_per_trigger), handle, state.checkpoint)
-    return seen.read(spark).groupBy("provider_id", "window_start").agg(
+    admissions, late = state.table("admissions", ADMISSION_SCHEMA), state.table("late_rows", LATE_SCHEMA)
+    rows = require_not_null(cleaned_columns(file_stream(spark, source, max_files_per_trigger), ENCOUNTERS), ["encounter_id", "provider_id", "admit_time"])
+    hours = rows.withColumn("window_start", hour_start("admit_time"))
+    in_time = on_time(F.col("window_start"), lateness_hours)
+    keys = ADMISSION_SCHEMA.fieldNames()
+    run_until_caught_up(newly_seen(hours.filter(in_time).select(*keys), keys, []), admissions.write, state.checkpoint("admissions"), "update")
+    run_until_caught_up(hours.filter(~in_time), late.write, state.checkpoint("late_rows"))
+    return admissions.read(spark).groupBy("provider_id", "window_start").agg(
         F.count(F.lit(1)).alias("admissions")).select(
         "provider_id", "window_start", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
         "admissions")
@@ -205,7 +248,7 @@ def stream_landing_ingest(spark: SparkSession, source: str, state: StreamState,
         ingest.copy_to_bronze(todo, bronze_root).write.format("noop").mode("overwrite").save()
         log.write(todo.select("path", "file_name", "file_format", "row_count"), batch_id)
 
-    run_until_caught_up(file_stream(spark, source, max_files_per_trigger), handle, state.checkpoint)
+    run_until_caught_up(file_stream(spark, source, max_files_per_trigger), handle, state.checkpoint("files"))
     return log.read(spark).drop("batch_id")
 
 
@@ -218,7 +261,12 @@ def build_stream_silver_observations(spark: SparkSession, root: str) -> DataFram
 
 def build_stream_abnormal_heart_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
     state = StreamState(scratch_path(spark, "stream_heart_rate_alerts"))
-    return stream_abnormal_heart_rate_alerts(spark, tables.table_path(root, tables.RAW_OBSERVATIONS), state)
+    return stream_abnormal_heart_rate_alerts(spark, tables.table_path(root, tables.RAW_OBSERVATIONS), state, end_of_input=True)
+
+
+def build_stream_readings_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    state = StreamState(scratch_path(spark, "stream_readings_by_unit"))
+    return stream_readings_by_unit(spark, tables.table_path(root, tables.RAW_OBSERVATIONS), tables.table_path(root, tables.RAW_ENCOUNTERS), state, end_of_input=True)
 
 
 def build_stream_provider_hourly_admissions(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,9 @@ class BatchTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
+        return path_exists(spark, f"{self.path}/batch_id={batch_id}/_SUCCESS")
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All committed rows, or those of batches before ``before``."""
         full = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -35,13 +38,13 @@ class BatchTable:
         return df if before is None else df.filter(F.col("batch_id") < F.lit(before))
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now through ``handler(batch_df, batch_id)``, then stop.
 
     Progress is kept in ``checkpoint``; running again resumes after the last
     committed batch.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint) \
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True)
     query = writer.start()
     query.awaitTermination()

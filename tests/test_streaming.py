@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from carelake.streaming import clinical as sc
 
@@ -14,9 +15,9 @@ OBS_COLS = ("observation_id string, patient_id string, encounter_id string, obse
             "source_file string, landed_at timestamp_ntz")
 
 
-def _land(spark, folder, batches, schema):
-    """Write each batch as its own Parquet file, with increasing modification times."""
-    for i, rows in enumerate(batches):
+def _land(spark, folder, batches, schema, first=0):
+    """Write each batch from number ``first`` on as its own Parquet file, with increasing modification times."""
+    for i, rows in list(enumerate(batches))[first:]:
         part = os.path.join(folder, f"_tmp{i}")
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(part)
         src = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
@@ -60,15 +61,51 @@ def test_silver_stream_keeps_first_arrival_and_restarts(spark):
     assert rows["O3"].observation_value == 125.0
 
 
-def test_alert_stream_matches_batch_rule(spark):
+def test_alerts_come_once_when_their_hour_is_closed(spark):
     folder = tempfile.mkdtemp(prefix="carelake-stream-")
-    _land(spark, folder, BATCHES, OBS_COLS)
+    last = t(9) + dt.timedelta(hours=48)  # the last moment for readings of the hour from 8 to 9
+    reading = lambda n, value, landed: (f"O{n}", "P1", "E1", "heart_rate", value, "bpm", "2026-03-01T08:30:00", "True", "f3", landed)
+    _land(spark, folder, [*BATCHES, [reading(20, "160", last), reading(21, "170", last + dt.timedelta(seconds=1))]], OBS_COLS)
     state = sc.StreamState(tempfile.mkdtemp(prefix="carelake-state-"))
-    out = sc.stream_abnormal_heart_rate_alerts(spark, folder, state, max_files_per_trigger=1).collect()
-    assert [(r.patient_id, r.window_start, r.abnormal_readings, r.max_value) for r in out] == \
-        [("P1", t(8), 4, 130.0)]
-    rerun = sc.stream_abnormal_heart_rate_alerts(spark, folder, state, max_files_per_trigger=1)
-    assert rerun.count() == 1
+    run = lambda **options: [tuple(r) for r in sc.stream_abnormal_heart_rate_alerts(spark, folder, state, max_files_per_trigger=1, **options).collect()]
+    assert run() == []
+    later = ("O30", "P9", "E1", "spo2", "97", "%", "2026-03-05T08:30:00", "False", "f4", dt.datetime(2026, 3, 5, 9))
+    fast = [(f"O{n}", "P2", "E1", "heart_rate", "131", "bpm", "2026-03-05T08:30:00", "True", "f4", dt.datetime(2026, 3, 5, 9)) for n in range(40, 43)]
+    _land(spark, folder, [[]] * 4 + [[later, *fast]], OBS_COLS, first=4)
+    first = ("P1", t(8), 6, 160.0)
+    assert run() == [first] and run() == [first]
+    closed = sorted([first, ("P2", dt.datetime(2026, 3, 5, 8), 3, 131.0)])
+    assert sorted(run(end_of_input=True)) == closed and sorted(run(end_of_input=True)) == closed
+
+
+ENC_COLS = ("encounter_id string, patient_id string, provider_id string, encounter_type string, admit_time string, "
+            "discharge_time string, hospital_unit string, source_file string, landed_at timestamp_ntz")
+
+
+@pytest.mark.parametrize("stays_first", [True, False])
+def test_readings_meet_their_stay_in_either_order_and_across_a_restart(spark, stays_first):
+    day = lambda n, s=0: dt.datetime(2026, 3, n, 9, 0, s)
+    reading = lambda n, stay, landed: (f"O{n}", "P1", stay, "spo2", "97", "%", "2026-03-01T08:30:00", "False", "f0", landed)
+    stay = lambda n, unit, landed: (n, "P1", "DR1", "inpatient", "2026-03-01T08:00:00", None, unit, "f0", landed)
+    readings = [[reading(1, "E1", day(1)), reading(2, "E2", day(1)), reading(3, "E3", day(2)), reading(4, None, day(2)), reading(1, "E2", day(3))],
+                [reading(5, "E1", day(8)), reading(6, "E1", day(8, 1)), reading(7, "E4", day(9))]]
+    stays = [[stay("E1", "ICU", day(1)), stay("E1", "ER", day(2)), stay("E4", None, day(3))], [stay("E2", "Lab", day(8)), stay("E3", "Lab", day(9, 1))]]
+    folders = {name: tempfile.mkdtemp(prefix="carelake-stream-") for name in ("readings", "stays")}
+    state = sc.StreamState(tempfile.mkdtemp(prefix="carelake-state-"))
+
+    def run(**options):
+        return sc.stream_readings_by_unit(spark, folders["readings"], folders["stays"], state, **options)
+
+    _land(spark, folders["readings"], readings[:1], OBS_COLS)
+    _land(spark, folders["stays"], stays[:1], ENC_COLS)
+    assert [r.observation_id for r in run().collect()] == ["O1"]
+    for name, batches, columns in sorted([("readings", readings, OBS_COLS), ("stays", stays, ENC_COLS)], reverse=stays_first):
+        _land(spark, folders[name], [[], batches[1]], columns, first=1)
+        run()
+    found = run(end_of_input=True).collect()
+    assert sorted((r.observation_id, r.hospital_unit, r.matched_at) for r in found) == [
+        ("O1", "ICU", day(1)), ("O2", "Lab", day(8)), ("O5", "ICU", day(8)), ("O7", None, day(9))]
+    assert sorted(r.observation_id for r in sc.readings_without_stay(spark, state).collect()) == ["O3", "O4", "O6"]
 
 
 def test_admission_stream_counts_distinct_on_time(spark):

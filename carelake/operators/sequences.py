@@ -78,6 +78,16 @@ class KeySequence:
         out = self._attach(rows.withColumn("_in", inner), carried)
         return out.withColumn(name, F.coalesce(F.col("_in"), F.col("_carry.v"))).drop("_in", "_carry")
 
+    def latest(self, rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+        """Each of ``cols`` as last set in its key: the row's own value, else the nearest earlier non-NULL one."""
+        last_of_chunk = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v"))))
+        totals = rows.groupBy(self.key, "_chunk").agg(*[last_of_chunk(c).alias(f"_{c}_tot") for c in cols])
+        carried = totals.select(self.key, "_chunk", *[F.last(f"_{c}_tot", ignorenulls=True).over(self._earlier_chunks())["v"].alias(f"_{c}_carry")
+                                                      for c in cols])
+        inner = rows.withColumns({c: F.last(c, ignorenulls=True).over(self._in_chunk(0)) for c in cols})
+        out = self._attach(inner, carried)
+        return out.withColumns({c: F.coalesce(c, f"_{c}_carry") for c in cols}).drop(*[f"_{c}_carry" for c in cols])
+
     def previous(self, rows: DataFrame, col: str, name: str) -> DataFrame:
         """``col`` of the previous row of the same key (NULL for a key's first row)."""
         wrapped = F.struct(F.col(col).alias("v"))

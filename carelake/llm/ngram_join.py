@@ -99,7 +99,7 @@ def join_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = items.join(met, "item").groupBy(F.col("row").alias("node")).agg(F.count(F.lit(1)).alias("shared"))
     able = stored(classes.join(shared, "node").filter(enough_shared(F.col("shared"), F.col("n_shingles"), min_percent)).select("node", "row_key"), "classes-that-share")
     # The texts are shuffled at every size of the corpus, so that costs grow in proportion.
-    chosen = rows.select("row_key", "text").join(able.hint("merge"), "row_key").dropDuplicates(["node"])
+    chosen = rows.select("row_key", "text").join(able.hint("merge"), "row_key").dropDuplicates(["row_key"])
     sets = stored(chosen.select("node", sorted_shingles("text").alias("items")), "shared-sets")
 
     links = links_between_parts(sets.withColumn("part", F.col("node")), sets, None, min_percent, share_first_and_last(min_percent))

@@ -1,7 +1,8 @@
 """Mixing of document sources to target weights.
 
 Sizes are summed per source, every source gets a target by weight, and each document is emitted
-floor(rate) times plus once more with the remaining probability, drawn from a hash.
+floor(rate) times plus once more with the remaining probability, drawn from a hash. The draws of a source are made
+together, along its documents in order of size, so that what they add up to hardly depends on chance.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake import tables
 from carelake.llm.storage import stored
+from carelake.operators.ordering import ordinal_positions
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -49,19 +51,25 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: f
              doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """All rows of ``docs`` as struct ``doc``, with size, source_size, target and copies.
 
-    ``copies`` says how often the mix takes the row. The draw depends on the seed, doc_id and text
-    alone, so reruns agree and rows equal in both share one draw. Null sources form one source.
+    ``copies`` says how often the mix takes the row. A source's documents lie in order of size, equal ones by a hash of doc_id and text, and
+    their fractions are added up from a start that is drawn from the seed. Where the sum passes a whole number, the document is taken once
+    more. So a source misses its target by about one large document at most. Reruns agree, and rows equal in doc_id and text share one draw. Null sources form one source.
     Documents without words have size 0; a source without words has target 0 and its documents are not taken.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
                        F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)).alias("draw"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, max_repeats), "source-targets")
+    places = ordinal_positions(rows.select("source", "size", "draw").distinct(), ["source", "size", "draw"], "place")
+    first = places.groupBy("source").agg(F.min("place").alias("first"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    chance = F.pmod(F.col("draw"), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
-    copies = (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).alias("copies")
-    on = rows["source"].eqNullSafe(targets["source"])
-    return rows.join(targets, on).select("doc", "size", "source_size", "target", copies)
+    start = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2 ** 53)) / F.lit(float(2 ** 53))
+    rates = targets.join(first.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of") \
+        .withColumns({"whole": F.floor(rate), "part": rate - F.floor(rate), "begin": start})
+    passed = lambda place: F.floor((place - F.col("first")) * F.col("part") + F.col("begin"))
+    copies = (F.col("whole") + passed(F.col("place") + 1) - passed(F.col("place"))).cast("long").alias("copies")
+    placed = rows.join(places.select("draw", "place"), "draw")
+    return placed.join(rates, placed["source"].eqNullSafe(rates["source"])).select("doc", "size", "source_size", "target", copies)
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

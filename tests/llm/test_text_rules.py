@@ -63,6 +63,16 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert [tuple(r) for r in mixing.plan_mix(blank).select("size", "copies").collect()] == [(0, 0), (0, 0)]
 
 
+def test_each_source_misses_its_target_by_one_large_document_at_most(spark):
+    """Fifty made-up documents a source, from one word to some thousand."""
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 8).alias("source"),
+                                   F.repeat(F.lit("word "), F.pow(F.lit(1.17), F.floor(F.col("id") / 8)).cast("int")).alias("text"))
+    for seed in range(3):
+        plan = mixing.plan_mix(docs, seed=seed).groupBy("doc.source").agg(
+            F.max("size").alias("largest"), F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken"))
+        assert all(abs(r.taken - r.target) <= r.largest for r in plan.collect())
+
+
 def test_license_lines(spark):
     docs = spark.createDataFrame([
         (1, "Text before.\nReleased under the  MIT license\r\nmore", "s"), (2, "This work is licensed under the GNU General Public License, version 2.", "s"),

@@ -10,40 +10,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import tables
-from carelake.llm.candidates import linked_components
+from carelake.llm.candidates import linked_components, once
 from carelake.llm.storage import stored
 
 BANDS, ROWS = 10, 3
 MIN_PERCENT = 75
 SHINGLE_CHARS = 12
+# Lines of up to LONG characters are looked up by all their shingles, those of at least SHORT by the shingles at words.
+SHORT, LONG = 96, 128
+# Sets of up to FEW shingles are looked up by single ones, those of at least ENOUGH by bands.
+ENOUGH, FEW = 12, 15
 
 
-def line_shingles(line: Column) -> Column:
-    """Distinct hashes of a line's character shingles, upper and lower case alike.
+def plain_line(line: Column) -> Column:
+    """A line in lower case, with single spaces and none at its ends."""
+    return F.trim(F.regexp_replace(F.lower(line), " {2,}", " "))
 
-    A shingle starts at every character and has twelve; a shorter line is one shingle. Repeated spaces count as one, and
-    those at the ends of a line do not count.
+
+def shingles(plain: Column, step: str = ".") -> Column:
+    """Distinct hashes of a plain line's shingles of twelve characters; a shorter line is one shingle.
+
+    One starts at every character, or wherever a match of ``step`` begins if each match starts at the end of the last one.
     """
-    plain = F.trim(F.regexp_replace(F.lower(line), " {2,}", " "))
-    every = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|^.{{1,{SHINGLE_CHARS - 1}}}\z))."
-    return F.array_distinct(F.transform(F.regexp_extract_all(plain, F.lit(every), 1), lambda shingle: F.xxhash64(shingle)))
+    found = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}|^.{{1,{SHINGLE_CHARS - 1}}}\z)){step}"
+    return F.array_distinct(F.transform(F.regexp_extract_all(plain, F.lit(found), 1), lambda shingle: F.xxhash64(shingle)))
 
 
-def with_bands(lines: DataFrame) -> DataFrame:
-    """Lines with one hash per band in ``bands`` in place of their text.
+def buckets_of(hashes: Column, min_percent: int) -> Column:
+    """The buckets in which a set of hashes meets similar ones.
 
-    The shingle hashes lie in order on a ring, and a band has the three that follow its point on it, the points being evenly
+    The hashes lie in order on a ring, and a band has the three that follow its point on it, the points being evenly
     spaced. That is a MinHash under the hash less the point, at the price of one sort for all bands. A point's place
-    among the hashes, sorted together with all points, tells how many hashes precede it. Two lines at
-    similarity 0.75 share a band with a probability of at least 0.99 if they have twelve or more different shingles
-    together. In a simulation with random hashes it was 0.97 for eight shingles and 0.85 for four.
+    among the hashes, sorted together with all points, tells how many hashes precede it.
+
+    In small sets bands miss too much. Two sets with enough in common share one of their first hashes, so each of these is a bucket.
     """
     points = [band * (2 ** 64 // BANDS) - 2 ** 63 for band in range(BANDS)]
-    hashed = lines.withColumn("hashes", line_shingles(F.col("line"))).drop("line")
-    placed = hashed.withColumns({"ring": F.sort_array("hashes"), "marked": F.sort_array(F.concat("hashes", F.array(*map(F.lit, points))))})
-    twice = placed.withColumn("ring", F.concat("ring", "ring"))
-    after = lambda band: F.slice("ring", (F.array_position("marked", F.lit(points[band])) - band).cast("int"), ROWS)
-    return twice.withColumn("bands", F.array(*[F.xxhash64(F.lit(band), after(band)) for band in range(BANDS)])).drop("hashes", "ring", "marked")
+
+    def bands(ring: Column) -> Column:
+        after = lambda at, band: F.slice(at["ring"], (F.array_position(at["marked"], F.lit(points[band])) - band).cast("int"), ROWS)
+        both = F.struct(F.concat(ring, ring).alias("ring"), F.sort_array(F.concat(ring, F.array(*map(F.lit, points)))).alias("marked"))
+        return once(both, lambda at: F.array(*[F.xxhash64(F.lit(band), after(at, band)) for band in range(BANDS)]))
+
+    def all_buckets(ring: Column) -> Column:
+        size = F.size(ring)
+        first = F.slice(ring, 1, size - F.ceil(size * min_percent / 100).cast("int") + 1)
+        return F.when(size < ENOUGH, first).when(size <= FEW, F.concat(first, bands(ring))).otherwise(bands(ring))
+
+    return once(F.sort_array(hashes), all_buckets)
+
+
+def line_buckets(line: Column, min_percent: int) -> Column:
+    """Buckets of a line, upper and lower case alike.
+
+    Most of a corpus is in long lines. For these it is enough to take the shingles that start at a run of the letters a to z, or at
+    any other character but a space behind such a run: similar lines have similar sets of them. Lines
+    of middle length have buckets of both kinds, to meet shorter and longer ones.
+    """
+    def both(plain: Column) -> Column:
+        length = F.char_length(plain)
+        every = F.when(length <= LONG, buckets_of(shingles(plain), min_percent))
+        words = F.when(length >= SHORT, buckets_of(shingles(plain, "(?:[a-z]++ ?|.)"), min_percent))
+        return F.when(length < SHORT, every).when(length > LONG, words).otherwise(F.array_union(every, words))
+
+    return once(plain_line(line), both)
 
 
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -54,12 +84,11 @@ def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def similar_lines(lines: DataFrame, banded: DataFrame, min_percent: int) -> DataFrame:
     """Components of similar, not equal lines: (node, component)."""
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        texts = lines.select("node", "line").join(nodes, "node").groupBy("node").agg(F.min("line").alias("line"))
-        return texts.select("node", line_shingles(F.col("line")).alias("items"))
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        return lines.select("node", "line").join(nodes, "node").groupBy("node").agg(F.min(plain_line(F.col("line"))).alias("items"))
 
-    buckets = banded.select("node", F.explode("bands").alias("bucket"))
-    return linked_components(buckets, sets_of, min_percent)
+    buckets = banded.select("node", F.explode("buckets").alias("bucket"))
+    return linked_components(buckets, texts_of, min_percent, shingles)
 
 
 def dedupe_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -70,9 +99,9 @@ def dedupe_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, doc_id: str =
     Rows equal in doc_id and text count as one document. All columns keep their names and order.
     """
     lines = lines_of(docs, doc_id, text)
-    banded = stored(with_bands(lines), "line-bands")
+    banded = stored(lines.withColumn("buckets", line_buckets(F.col("line"), min_percent)).drop("line"), "line-buckets")
     parts = similar_lines(lines, banded, min_percent)
-    grouped = banded.drop("bands").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    grouped = banded.drop("buckets").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     place = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"), F.col("doc_key").alias("k"), F.col("line_no").alias("l"))
     first = grouped.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").drop("last")
     repeated = grouped.join(first, "part").filter((F.col("doc_key") != F.col("first.k")) | (F.col("line_no") != F.col("first.l")))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from carelake.llm.line_dedup import dedupe_lines
+from pyspark.sql import functions as F
+
+from carelake.llm.line_dedup import dedupe_lines, line_buckets
 
 
 def shingles(line):
@@ -77,3 +79,21 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted(map(tuple, dedupe_lines(docs).collect()), key=repr)
     assert got == [(1, "same line\nother words here")] * 2 + [(None, "")]
     assert dedupe_lines(docs.limit(0)).count() == 0
+
+
+def test_similar_lines_of_every_length_share_a_bucket(spark):
+    # Made-up lines, each with a copy in which a few letters differ.
+    draw = random.Random(7)
+    pairs = []
+    while len(pairs) < 1500:
+        size = draw.choice([12, 13, 14, 15, 16, 20, 30, 60, 100, 125, 135, 250])
+        line = "".join(draw.choice("aabcdeeefghiiklmnooprstu      ") for _ in range(size)).strip()
+        at = draw.choice([0, 1, len(line) - 1, draw.randrange(len(line))])
+        other = line[:at] + draw.choice(["", "x", line[at] + "y"]) + line[at + 1:]
+        a, b = shingles(line), shingles(other)
+        if a != b and len(a & b) >= 0.75 * len(a | b):
+            pairs.append((size, line, other))
+    met = F.arrays_overlap(line_buckets(F.col("a"), 75), line_buckets(F.col("b"), 75)).cast("int")
+    shares = spark.createDataFrame(pairs, "size int, a string, b string").groupBy("size").agg(F.avg(met).alias("share")).collect()
+    assert {r["size"] for r in shares} >= {14, 15, 16, 100, 250}
+    assert all(r.share >= (1 if r.size <= 26 else 0.95) for r in shares), shares

@@ -105,8 +105,9 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
     ranked = F.struct((-F.col("score")).alias("less"), "license", (-F.col("places")).alias("fewer"), "start", "stop", "dice")
     near = windows.groupBy("doc_key", "template", F.floor(F.col("start") / (F.col("total") / 4 + 1))).agg(F.min(ranked).alias("best"))
     apart = lambda kept, w: F.when(F.exists(kept, lambda k: (k["start"] < w["stop"]) & (w["start"] < k["stop"])), kept).otherwise(F.concat(kept, F.array(w)))
-    chosen = near.groupBy("doc_key").agg(F.sort_array(F.collect_list("best")).alias("all")) \
-        .select("doc_key", F.aggregate("all", F.slice("all", 1, 0), apart).alias("statements"))
+    # Written first, so that Spark knows how few rows these are and need not shuffle all texts to meet them.
+    chosen = stored(near.groupBy("doc_key").agg(F.sort_array(F.collect_list("best")).alias("all"))
+                    .select("doc_key", F.aggregate("all", F.slice("all", 1, 0), apart).alias("statements")), "license-statements")
 
     # The words before each line tell on which line a statement's first word stands.
     lines = F.transform(F.split("text", r"\r?\n"), lambda line: F.struct(line.alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words")))

@@ -4,7 +4,7 @@ Rows are taken in arrival order, the order of ``landed_at``. What a job must rem
 so a micro-batch never reads earlier output again:
 
 * an aggregate keeps the first arrival of every id and passes it on once;
-* heart-rate windows count in a state per patient and hour, whose timer fires when no on-time reading can still land;
+* heart-rate readings are counted per patient and hour, until no on-time reading can still land;
 * readings and stays wait for each other in a join of two streams with a time bound.
 
 A job with several such steps runs them one after the other; each step reads the table that the step before it
@@ -14,17 +14,14 @@ appends to. Every step has its own checkpoint, and a restarted run goes on where
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carelake import tables
-from carelake.functions.time import epoch_micros, hour_start, ntz_lit
+from carelake.functions.time import MICROS_PER_HOUR, epoch_micros, hour_start, ntz_lit
 from carelake.operators.relational import ordering_struct, require_not_null
 from carelake.plans import ingest
 from carelake.plans.entities import ENCOUNTERS, OBSERVATIONS, Entity
@@ -128,26 +125,19 @@ def stream_abnormal_heart_rate_alerts(spark: SparkSession, source: str, state: S
     if end_of_input:
         end_stream(spark, arrivals, "observation_id")
 
-    def count_hour(key: tuple, batches: Iterator[pd.DataFrame], hour: GroupState) -> Iterator[pd.DataFrame]:
-        patient, start = key
-        if hour.hasTimedOut:
-            readings, top = hour.get
-            hour.remove()
-            if readings >= threshold:
-                yield pd.DataFrame({"patient_id": [patient], "start": [start], "abnormal_readings": [readings], "max_value": [top]})
-            return
-        values = pd.concat([batch["observation_value"] for batch in batches])
-        if patient is not None:  # the end of the input has no patient
-            readings, top = hour.get if hour.exists else (0, float("-inf"))
-            hour.update((readings + len(values), max(top, float(values.max()))))
-            hour.setTimeoutTimestamp(int(start) // 1000 + (1 + lateness_hours) * 3_600_000 + 1)
-
-    readings = arrival_stream(spark, arrivals, "arrived", disorder)
-    wanted = readings.filter(F.col("patient_id").isNull() | fast_heart_rate(lateness_hours))
-    keyed = wanted.select("patient_id", epoch_micros(hour_start("effective_time")).alias("start"), "observation_value", "arrived")
-    found = keyed.groupBy("patient_id", "start").applyInPandasWithState(
-        count_hour, "patient_id string, start long, abnormal_readings long, max_value double", "readings long, top double", "append", GroupStateTimeout.EventTimeTimeout)
-    start = F.timestamp_add("MICROSECOND", F.col("start"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    # The table is read as two streams: one brings the readings with the time at which their hour closes, the other only the
+    # clock of landed_at. Spark goes by the slower of the two, so a reading with a time in the future closes no hour.
+    open_hours = 1 + lateness_hours
+    closing = F.timestamp_add("HOUR", F.lit(open_hours), hour_start("effective_time"))
+    rows = file_stream(spark, arrivals.path)
+    readings = rows.withColumn("closed", F.timestamp_micros(epoch_micros(F.coalesce(closing, "landed_at")) + 1000)).withWatermark("closed", "0 seconds") \
+        .filter(F.col("patient_id").isNull() | fast_heart_rate(lateness_hours)).select("patient_id", "closed", "observation_value")
+    clock = rows.select(F.lit(None).cast("string").alias("patient_id"), F.timestamp_micros(epoch_micros(hour_start("landed_at"))).alias("closed"),
+                        F.lit(None).cast("double").alias("observation_value")).withWatermark("closed", disorder)
+    found = readings.union(clock).groupBy("patient_id", "closed") \
+        .agg(F.count("patient_id").alias("abnormal_readings"), F.max("observation_value").alias("max_value")).filter(F.col("abnormal_readings") >= threshold)
+    opened = F.unix_micros("closed") - 1000 - open_hours * MICROS_PER_HOUR
+    start = F.timestamp_add("MICROSECOND", opened, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     run_until_caught_up(found.withColumn("window_start", start), alerts.write, state.checkpoint("alerts"))
     return alerts.read(spark).drop("batch_id")
 

@@ -78,6 +78,19 @@ def test_alerts_come_once_when_their_hour_is_closed(spark):
     assert sorted(run(end_of_input=True)) == closed and sorted(run(end_of_input=True)) == closed
 
 
+def test_future_readings_close_no_hour_and_alerts_are_counted_without_python(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="carelake-stream-")
+    reading = lambda n, taken, landed: (f"O{n}", "P1", "E1", "heart_rate", "130", "bpm", taken, "True", "f0", landed)  # made up for the test
+    _land(spark, folder, [[reading(1, "2026-03-01T08:05:00", t(8, 30)), reading(2, "2090-03-01T08:05:00", t(8, 30))],
+                          [reading(n, "2026-03-01T08:06:00", t(12)) for n in (3, 4)]], OBS_COLS)
+    streams, run = [], sc.run_until_caught_up
+    monkeypatch.setattr(sc, "run_until_caught_up", lambda stream, *args: (streams.append(stream), run(stream, *args)))
+    state = sc.StreamState(tempfile.mkdtemp(prefix="carelake-state-"))
+    alerts = sc.stream_abnormal_heart_rate_alerts(spark, folder, state, max_files_per_trigger=1, end_of_input=True)
+    assert [tuple(r) for r in alerts.collect()] == [("P1", t(8), 3, 130.0)]
+    assert not any("Pandas" in stream._jdf.queryExecution().analyzed().toString() for stream in streams)
+
+
 ENC_COLS = ("encounter_id string, patient_id string, provider_id string, encounter_type string, admit_time string, "
             "discharge_time string, hospital_unit string, source_file string, landed_at timestamp_ntz")
 

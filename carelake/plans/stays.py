@@ -6,11 +6,6 @@ by sorting one union of events per patient and reading running aggregates
 along the sorted sequence.  The running aggregates are parallel prefix scans
 (``operators.sequences``), so a patient with a large share of all events is
 spread over many tasks instead of one window.
-
-Readings are far more numerous than encounters and one monitored patient may
-hold a large share of them, so vitals at admission first reduce readings to
-the latest one per patient, code and day with a map-side-combined aggregate
-before the per-(patient, code) scan.
 """
 
 from __future__ import annotations
@@ -133,42 +128,19 @@ def overlapping_encounters(encounters: DataFrame) -> DataFrame:
 def vitals_at_admission(encounters: DataFrame, observations: DataFrame) -> DataFrame:
     """Per admission, the patient's latest value of each vital sign at or before admission time.
 
-    Ties in time go to the greatest observation id.  Readings of earlier days
-    come from a per-day reduction followed by a running ``last`` per patient and
-    code; readings of the admission day itself come from an equi-join on
-    (patient, code, day).
+    Ties in time go to the greatest observation id.  Readings and admissions form one sequence per patient, in which an
+    admission follows the readings of its own time; it takes the values as last set before it.
     """
-    enc = encounters.filter(F.col("admit_time").isNotNull()) \
-        .select("encounter_id", "patient_id", "admit_time", F.to_date("admit_time").alias("_day"))
-    obs = observations.filter(F.col("effective_time").isNotNull() & F.col("observation_value").isNotNull()
-                              & F.col("observation_code").isin(*VITAL_CODES)) \
-        .select("patient_id", "observation_code", "effective_time", "observation_id", "observation_value",
-                F.to_date("effective_time").alias("_day"))
-    reading = F.struct("effective_time", "observation_id", "observation_value")
-    daily = obs.groupBy("patient_id", "observation_code", "_day").agg(F.max(reading).alias("_r"))
-    codes = F.explode(F.array(*[F.lit(c) for c in VITAL_CODES])).alias("observation_code")
-    queries = enc.select("encounter_id", "patient_id", "_day", "admit_time", codes)
-    events = daily.select("patient_id", "observation_code", "_day", F.lit(0).alias("_k"), "_r",
-                          F.lit(None).cast("string").alias("encounter_id")) \
-        .unionByName(queries.select("patient_id", "observation_code", "_day", F.lit(1).alias("_k"),
-                                    F.lit(None).cast(daily.schema["_r"].dataType).alias("_r"), "encounter_id"))
-    # one sequence per (patient, code); within a day, query rows sort before reading rows,
-    # so a query sees readings of earlier days only
-    events = events.withColumn("_pc", F.struct("patient_id", "observation_code"))
-    seq = KeySequence(events, "_pc", [F.col("_day"), F.col("_k").desc()])
-    prior = seq.last_non_null_before(seq.rows, "_r", "_prev") \
-        .filter(F.col("encounter_id").isNotNull()).select("encounter_id", "observation_code", "_prev")
-    same_day = queries.join(obs, ["patient_id", "observation_code", "_day"], "inner") \
-        .filter(F.col("effective_time") <= F.col("admit_time")) \
-        .groupBy("encounter_id", "observation_code").agg(F.max(reading).alias("_same"))
-    best = prior.join(same_day, ["encounter_id", "observation_code"], "left") \
-        .select("encounter_id", "observation_code",
-                F.coalesce(F.col("_same"), F.col("_prev")).alias("_best"))
-    wide = best.groupBy("encounter_id").pivot("observation_code", list(VITAL_CODES)) \
-        .agg(F.first(F.col("_best.observation_value")))
-    out = enc.select("encounter_id", "patient_id").join(wide, "encounter_id", "left")
-    return out.select("encounter_id", "patient_id",
-                      *[F.col(c).alias(f"last_{c}") for c in VITAL_CODES])
+    signs = {f"last_{c}": F.when(F.col("observation_code") == c, F.col("observation_value")) for c in VITAL_CODES}
+    readings = observations.filter(F.col("effective_time").isNotNull() & F.col("observation_value").isNotNull()
+                                   & F.col("observation_code").isin(*VITAL_CODES)) \
+        .select("patient_id", F.col("effective_time").alias("_time"), "observation_id", *[v.alias(c) for c, v in signs.items()])
+    admissions = encounters.filter(F.col("admit_time").isNotNull()) \
+        .select("patient_id", F.col("admit_time").alias("_time"), "encounter_id")
+    events = readings.unionByName(admissions, allowMissingColumns=True)
+    seq = KeySequence(events, "patient_id", [F.col("_time"), F.col("encounter_id").asc_nulls_first(), F.col("observation_id")])
+    return seq.latest(seq.rows.drop("_time", "observation_id"), list(signs)) \
+        .filter(F.col("encounter_id").isNotNull()).select("encounter_id", "patient_id", *signs)
 
 
 # ---------------------------------------------------------------- jobs over a lake root

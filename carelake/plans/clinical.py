@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.time import MICROS_PER_DAY, hour_start, hours_between, micros_between
+from carelake.functions.time import MICROS_PER_DAY, add_hours, hour_start, hours_between, micros_between
 from carelake.operators.relational import first_n, top_k
+from carelake.operators.sequences import KeySequence
 from carelake.plans.silver import silver_encounters_of, silver_observations_of, silver_patients_of, with_silver
 
 # The four vital signs, their units and the value range the source system produces.
@@ -272,16 +273,33 @@ def heavy_hitter_patients(observations: DataFrame, share: float = 0.01) -> DataF
 # ---------------------------------------------------------------- hourly census
 
 def unit_hourly_census(encounters: DataFrame) -> DataFrame:
-    """Stays in progress per unit and clock hour; each stay expands to the hours it touches."""
+    """Stays in progress per unit and clock hour.
+
+    Each stay adds one encounter at its first hour and takes it away after its last. It also adds one patient for the
+    hours that no earlier stay of the patient in the unit covers. The sums of these changes are carried forward hour by hour,
+    so stays are never expanded to their hours; only the result is.
+    """
     stays = encounters.filter(F.col("hospital_unit").isNotNull() & F.col("admit_time").isNotNull()
                               & F.col("discharge_time").isNotNull()
-                              & (F.col("discharge_time") > F.col("admit_time")))
-    first = hour_start("admit_time")
-    last = hour_start(F.col("discharge_time") - F.expr("INTERVAL 1 MICROSECOND"))
-    hours = stays.select("hospital_unit", "patient_id",
-                         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return hours.groupBy("hospital_unit", "hour_start").agg(
-        F.count(F.lit(1)).alias("encounters"), F.count_distinct("patient_id").alias("patients"))
+                              & (F.col("discharge_time") > F.col("admit_time"))) \
+        .select(F.struct("hospital_unit", "patient_id").alias("_guest"), hour_start("admit_time").alias("_first"),
+                add_hours(hour_start(F.col("discharge_time") - F.expr("INTERVAL 1 MICROSECOND")), 1).alias("_end"))
+    seq = KeySequence(stays, "_guest", [F.col("_first")])
+    covered = seq.running_max(seq.rows, "_end", "_covered", inclusive=False)
+    begin = F.greatest("_first", "_covered")
+    is_new = (F.col("_guest.patient_id").isNotNull() & (begin < F.col("_end"))).cast("long")
+
+    def change(hour: Column, encounters: int, patients: Column) -> Column:
+        return F.struct(hour.alias("hour_start"), F.lit(encounters).cast("long").alias("encounters"), patients.alias("patients"))
+
+    changes = covered.select(F.col("_guest.hospital_unit").alias("hospital_unit"), F.inline(F.array(
+        change(F.col("_first"), 1, F.lit(0).cast("long")), change(begin, 0, is_new), change(F.col("_end"), -1, -is_new))))
+    hours = changes.groupBy("hospital_unit", "hour_start").agg(F.sum("encounters").alias("encounters"), F.sum("patients").alias("patients"))
+    in_order = Window.partitionBy("hospital_unit").orderBy("hour_start")  # at most one row per clock hour
+    levels = hours.select("hospital_unit", "hour_start", F.lead("hour_start").over(in_order).alias("_next"),
+                          *[F.sum(c).over(in_order).alias(c) for c in ("encounters", "patients")]).filter("encounters > 0")
+    return levels.select("hospital_unit", F.explode(F.sequence("hour_start", add_hours("_next", -1), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"),
+                         "encounters", "patients")
 
 
 # ---------------------------------------------------------------- jobs over a lake root

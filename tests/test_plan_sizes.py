@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from carelake.plans import stays
+from carelake.plans import clinical, stays
 
 
 def plan_of(df) -> str:
@@ -15,6 +15,19 @@ def t(day, hour, minute=0):
     return dt.datetime(2026, 3, day, hour, minute)
 
 
+def test_census_expands_hours_only_after_counting(spark):
+    stays_made_up = [("E1", "P1", "ICU", t(1, 8, 30), t(1, 11)), ("E2", "P1", "ICU", t(1, 9), t(1, 9, 30)), ("E3", "P1", "ICU", t(1, 10), t(1, 12, 1)),
+                     ("E4", "P2", "ICU", t(1, 9, 59), t(1, 10)), ("E5", None, "ICU", t(1, 15), t(1, 16)), ("E6", "P1", "ER", t(1, 8), t(1, 9)),
+                     ("E7", "P2", "ER", t(2, 8), t(2, 8)), ("E8", "P2", None, t(1, 8), t(1, 9))]
+    census = clinical.unit_hourly_census(spark.createDataFrame(
+        stays_made_up, "encounter_id string, patient_id string, hospital_unit string, admit_time timestamp_ntz, discharge_time timestamp_ntz"))
+    assert sorted(map(tuple, census.collect())) == [
+        ("ER", t(1, 8), 1, 1), ("ICU", t(1, 8), 1, 1), ("ICU", t(1, 9), 3, 2), ("ICU", t(1, 10), 2, 1), ("ICU", t(1, 11), 1, 1),
+        ("ICU", t(1, 12), 1, 1), ("ICU", t(1, 15), 1, 0)]
+    plan = plan_of(census)
+    assert plan.index("Generate explode(sequence") < plan.index("Aggregate")  # the root comes first
+
+
 def test_vitals_at_admission_read_their_inputs_once(spark, tmp_path):
     readings = [("O1", "P1", "spo2", 97.0, t(1, 8)), ("O3", "P1", "spo2", 95.0, t(1, 9)), ("O2", "P1", "spo2", 96.0, t(1, 9)),
                 ("O4", "P1", "heart_rate", 80.0, t(1, 7)), ("O5", "P1", "heart_rate", None, t(1, 8)), ("O6", "P1", "spo2", 90.0, t(1, 9, 1))]

@@ -18,7 +18,7 @@ from carelake.functions.time import MICROS_PER_HOUR, micros_between
 from carelake.operators.relational import ordering_struct
 from carelake.operators.selection import lower_median
 from carelake.plans.entities import ENCOUNTERS, ENTITIES, OBSERVATIONS, PATIENTS, Entity
-from carelake.plans.silver import cleaned_columns, read_silver, with_silver
+from carelake.plans.silver import cleaned_columns, publish_silver, read_silver, with_silver
 from carelake.session import scratch_path
 
 RAW_TABLE_OF = {"patients": tables.RAW_PATIENTS, "encounters": tables.RAW_ENCOUNTERS,
@@ -126,24 +126,20 @@ def table_freshness(raw: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- column profile
 
-def _as_text(c: F.Column, dtype: str) -> F.Column:
-    return c.cast("string")
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: rows, NULLs, exact distinct values, least and greatest as text.
 
+    Each column is first reduced to its values with their counts, by an aggregate of its own. ``df`` is read once per column,
+    so it should be a written table.
+    """
+    def profile(c: str) -> DataFrame:
+        values = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        rows = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("long")
+        return values.agg(rows(F.col("n")).alias("row_count"), rows(F.when(F.col("v").isNull(), F.col("n"))).alias("null_count"),
+                          F.count("v").alias("distinct_count"), F.min("v").cast("string").alias("min_text"), F.max("v").cast("string").alias("max_text")) \
+            .select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), "*")
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: rows, NULLs, exact distinct values, least and greatest as text."""
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    for i, (c, t) in enumerate(df.dtypes):
-        exprs += [F.count(F.col(c)).alias(f"c{i}"), F.count_distinct(F.col(c)).alias(f"d{i}"),
-                  F.min(F.col(c)).alias(f"lo{i}"), F.max(F.col(c)).alias(f"hi{i}")]
-    agg = df.agg(*exprs)
-    rows = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col("_n").alias("row_count"), (F.col("_n") - F.col(f"c{i}")).alias("null_count"),
-                     F.col(f"d{i}").cast("long").alias("distinct_count"),
-                     _as_text(F.col(f"lo{i}"), t).alias("min_text"),
-                     _as_text(F.col(f"hi{i}"), t).alias("max_text"))
-            for i, (c, t) in enumerate(df.dtypes)]
-    return agg.select(F.inline(F.array(*rows)))
+    return reduce(lambda a, b: a.unionByName(b), map(profile, df.columns))
 
 
 # ---------------------------------------------------------------- jobs over a lake root
@@ -165,9 +161,8 @@ def build_table_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_silver_column_profile(spark: SparkSession, root: str) -> DataFrame:
-    pat, enc, obs = read_silver(spark, root)
-    parts = [column_profile(pat, "silver_patients"), column_profile(enc, "silver_encounters"),
-             column_profile(obs, "silver_observations")]
+    names = ["silver_patients", "silver_encounters", "silver_observations"]
+    parts = [column_profile(publish_silver(spark, df, scratch_path(spark, name)), name) for name, df in zip(names, read_silver(spark, root))]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from carelake.plans import clinical, stays
+from carelake.plans import clinical, profiling, stays
 
 
 def plan_of(df) -> str:
@@ -39,3 +39,12 @@ def test_vitals_at_admission_read_their_inputs_once(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [
         ("E1", "P1", 80.0, 95.0, None, None), ("E2", "P1", None, None, None, None), ("E3", "P2", None, None, None, None)]
     assert found.inputFiles() == []  # all that is left to read are the sorted events
+
+
+def test_column_profile_does_not_copy_rows_per_column(spark):
+    rows = spark.createDataFrame([("b", 2.0, None), ("a", 10.0, None), ("a", None, None)], "name string, value double, flag boolean")
+    profile = profiling.column_profile(rows, "t")
+    assert sorted(map(tuple, profile.collect())) == [
+        ("t", "flag", 3, 3, 0, None, None), ("t", "name", 3, 0, 2, "a", "b"), ("t", "value", 3, 1, 2, "2.0", "10.0")]
+    assert {r.row_count for r in profiling.column_profile(rows.limit(0), "t").collect()} == {0}
+    assert "Expand" not in plan_of(profile)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import tables
@@ -48,37 +48,41 @@ def duplicate_key_conflicts(raw: DataFrame, entity: Entity) -> DataFrame:
 def raw_row_fates(raw: DataFrame, entity: Entity) -> DataFrame:
     """Every raw row that silver cleaning does not keep, with its reason.
 
-    Raw rows are first collapsed to (raw version, multiplicity).  One
-    aggregate per key then finds the survivor: the least (cleaned values in
-    silver order, raw version), i.e. the first cleaned version and, among the
-    raw versions that clean to it, the least one, which keeps one copy.  Every
-    other copy of the key is a duplicate; a survivor without a required column
-    is rejected as ``null_patient``.  Rejected copies are expanded back to rows.
+    A row whose key no other row has can only lack a required column, so just
+    the rows of repeated keys are compared.  These are collapsed to (raw
+    version, multiplicity).  One aggregate per key then finds the survivor: the
+    least (cleaned values in silver order, raw version), i.e. the first cleaned
+    version and, among the raw versions that clean to it, the least one, which
+    keeps one copy.  Every other copy of the key is a duplicate; a survivor
+    without a required column is rejected as ``null_patient``.  Rejected copies
+    are expanded back to rows.
     """
     raw_cols = list(raw.columns)
-    silver_cols = list(entity.silver_columns)
-    both = raw.select(F.struct(*[F.col(c) for c in raw_cols]).alias("_raw"),
-                      *[entity.clean(c).alias(c) if c in raw_cols else F.lit(None).alias(c)
-                        for c in silver_cols])
-    versions = both.groupBy("_raw", *silver_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    null_key = versions.filter(F.col(entity.key).isNull()) \
-        .select("_raw", "_copies", F.lit("null_key").alias("reason"))
-    keyed = versions.filter(F.col(entity.key).isNotNull())
-    order = entity.survivor_order
-    best = keyed.groupBy(F.col(entity.key).alias("_skey")).agg(
-        F.min(F.struct(ordering_struct(order).alias("o"), F.col("_raw").alias("r"))).alias("_best"))
-    tagged = keyed.join(best, keyed[entity.key] == best["_skey"], "inner")
-    is_kept_version = F.col("_raw").eqNullSafe(F.col("_best.r"))
-    required_missing = reduce(lambda a, b: a | b,
-                              [F.col(c).isNull() for c in entity.required if c != entity.key] or [F.lit(False)])
-    dup = tagged.select("_raw", F.when(is_kept_version, F.col("_copies") - 1).otherwise(F.col("_copies"))
-                        .alias("_copies"), F.lit("duplicate").alias("reason"))
-    nulls = tagged.filter(is_kept_version & required_missing) \
-        .select("_raw", F.lit(1).cast("long").alias("_copies"), F.lit("null_patient").alias("reason"))
-    fates = null_key.unionByName(dup).unionByName(nulls).filter(F.col("_copies") > 0)
-    rows = fates.select(F.lit(entity.name).alias("table_name"), "reason",
-                        F.explode(F.array_repeat("_raw", F.col("_copies").cast("int"))).alias("_row"))
-    return rows.select("table_name", "reason", *[F.col(f"_row.{c}").alias(c) for c in raw_cols])
+
+    def cleaned(c: str) -> Column:
+        return entity.clean(c) if c in raw_cols else F.lit(None)
+
+    def rejected(df: DataFrame, reason: str) -> DataFrame:
+        return df.select(F.lit(reason).alias("reason"), *raw_cols)
+
+    required_missing = reduce(lambda a, b: a | b, [cleaned(c).isNull() for c in entity.required if c != entity.key] or [F.lit(False)])
+    keys = raw.select(cleaned(entity.key).alias("_key")).filter(F.col("_key").isNotNull()) \
+        .groupBy("_key").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    null_key = rejected(raw.filter(cleaned(entity.key).isNull()), "null_key")
+    keyed = raw.withColumn("_key", cleaned(entity.key)).filter(F.col("_key").isNotNull())
+    nulls = rejected(keyed.filter(required_missing).join(keys, "_key", "left_anti"), "null_patient")
+
+    counted = keyed.join(keys, "_key", "left_semi").groupBy("_key", *raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = counted.select("_key", "_copies", F.struct(*raw_cols).alias("_raw"), required_missing.alias("_missing"),
+                              *[cleaned(c).alias(c) for c in entity.survivor_order])
+    best = versions.groupBy("_key").agg(
+        F.min(F.struct(ordering_struct(entity.survivor_order).alias("o"), F.col("_raw").alias("r")))["r"].alias("_best"))
+    tagged = versions.select("_key", "_copies", "_raw", "_missing").join(best, "_key") \
+        .withColumn("_kept", F.col("_raw").eqNullSafe(F.col("_best")))
+    reasons = F.concat(F.array_repeat(F.lit("duplicate"), (F.col("_copies") - F.col("_kept").cast("int")).cast("int")),
+                       F.when(F.col("_kept") & F.col("_missing"), F.array(F.lit("null_patient"))).otherwise(F.array().cast("array<string>")))
+    repeated = tagged.select(F.explode(reasons).alias("reason"), "_raw").select("reason", "_raw.*")
+    return null_key.unionByName(nulls).unionByName(repeated).select(F.lit(entity.name).alias("table_name"), "reason", *raw_cols)
 
 
 def quarantine_counts(quarantine: DataFrame) -> DataFrame:

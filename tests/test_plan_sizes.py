@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from carelake.plans import clinical, profiling, stays
+from carelake.plans.entities import ENCOUNTERS
 
 
 def plan_of(df) -> str:
@@ -48,3 +49,16 @@ def test_column_profile_does_not_copy_rows_per_column(spark):
         ("t", "flag", 3, 3, 0, None, None), ("t", "name", 3, 0, 2, "a", "b"), ("t", "value", 3, 1, 2, "2.0", "10.0")]
     assert {r.row_count for r in profiling.column_profile(rows.limit(0), "t").collect()} == {0}
     assert "Expand" not in plan_of(profile)
+
+
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    row = lambda key, patient, unit="ICU": (key, patient, "DR1", "inpatient", None, None, unit, "f0", t(1, 8))
+    raw = spark.createDataFrame(
+        [row("E1", "P1"), row("E2", None), row(None, "P1"), row("E3", "P1"), row("E3", "P1"), row(" E3", "P1"), row("E3", None), row("E4", None), row("E4", None)],
+        "encounter_id string, patient_id string, provider_id string, encounter_type string, admit_time string, discharge_time string, "
+        "hospital_unit string, source_file string, landed_at timestamp_ntz")
+    fates = profiling.raw_row_fates(raw, ENCOUNTERS)
+    assert sorted((r.reason, r.encounter_id or "", r.patient_id or "") for r in fates.collect()) == [
+        ("duplicate", "E3", ""), ("duplicate", "E3", "P1"), ("duplicate", "E3", "P1"), ("duplicate", "E4", ""),
+        ("null_key", "", "P1"), ("null_patient", "E2", ""), ("null_patient", "E4", "")]
+    assert "LeftSemi" in plan_of(fates)

@@ -125,12 +125,16 @@ def query_blocks(rows: DataFrame) -> DataFrame:
 
 
 def search_blocks(k: int):
-    """Search of rows (block, queries, tree): the matches, and the queries with their raised least scores."""
+    """Search of the rows of ``meet``: the matches, and the queries with their raised least scores."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree = None
         for batch in batches:
-            for block, packed, tree in zip(batch["block"], batch["queries"], batch["tree"]):
+            for block, packed in zip(batch["block"], batch["packed"]):
+                if block < 0:
+                    tree = pickle.loads(packed)
+                    continue
                 ids, points, least = pickle.loads(packed)
-                found = pickle.loads(tree).search(ids, points, least, k)
+                found = tree.search(ids, points, least, k)
                 raised = least.copy()
                 for q in np.unique(found[:, 0]).astype(int):
                     scores = found[found[:, 0] == q, 2]
@@ -142,6 +146,17 @@ def search_blocks(k: int):
     return search
 
 
+def meet(blocks: DataFrame, shards: DataFrame) -> DataFrame:
+    """Rows (block, packed), in which each shard's tree, as block -1, comes before the query blocks sent to that shard.
+
+    Trees and blocks share one shuffle instead of a join: Spark takes blocks repeated for every shard for as small as
+    the blocks themselves, and would collect them all to broadcast them.
+    """
+    trees_first = shards.select("shard", F.lit(-1).alias("block"), F.col("tree").alias("packed"))
+    return trees_first.unionByName(blocks.select("shard", "block", F.col("queries").alias("packed"))) \
+        .repartition("shard").sortWithinPartitions("shard", "block").select("block", "packed")
+
+
 def top_matches(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = TOP, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The k highest scores of every query row: query_id, rank (from 1), vec_id, score.
 
@@ -162,10 +177,9 @@ def top_matches(vectors: DataFrame, is_query: Callable[[Column], Column], k: int
     count = shards.count()
     schema = "block int, queries binary, query_id array<long>, vec_id array<long>, score array<long>"
     home = F.pmod(F.col("block"), F.lit(max(count, 1)))
-    begun = stored(queries.withColumn("shard", home).join(shards, "shard").select("block", "queries", "tree")
-                   .mapInPandas(search_blocks(k), schema), "first-matches")
+    begun = stored(meet(queries.withColumn("shard", home), shards).mapInPandas(search_blocks(k), schema), "first-matches")
     others = begun.select("block", "queries", F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0)))).alias("shard")).filter(F.col("shard") != home)
-    rest = others.join(shards, "shard").select("block", "queries", "tree").mapInPandas(search_blocks(k), schema)
+    rest = meet(others, shards).mapInPandas(search_blocks(k), schema)
     lists = begun.unionByName(rest).select(F.inline(F.arrays_zip("query_id", "vec_id", "score")))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return lists.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

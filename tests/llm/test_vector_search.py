@@ -40,3 +40,10 @@ def test_tree_boxes_hold_their_points():
     for (first, last), low, high in zip(tree.spans, tree.low, tree.high):
         assert (tree.points[first:last].min(axis=0) == low).all() and (tree.points[first:last].max(axis=0) == high).all()
     assert (points[tree.ids] == tree.points).all()
+
+
+def test_query_blocks_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 50)
+    points = np.random.default_rng(3).normal(size=(400, 4)).tolist()
+    found = top_matches(spark.createDataFrame(list(enumerate(points)), "vec_id long, embedding array<double>"), lambda i: i % 10 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

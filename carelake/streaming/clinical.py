@@ -7,8 +7,8 @@ so a micro-batch never reads earlier output again:
 * heart-rate readings are counted per patient and hour, until no on-time reading can still land;
 * readings and stays wait for each other in a join of two streams with a time bound.
 
-A job with several such steps runs them one after the other; each step reads the table that the step before it
-appends to. Every step has its own checkpoint, and a restarted run goes on where the last one stopped.
+In a job with several such steps each reads the tables that earlier steps append to; steps that do not need each other
+run side by side. Every step has its own checkpoint, and a restarted run goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from carelake import tables
 from carelake.functions.time import MICROS_PER_HOUR, epoch_micros, hour_start, ntz_lit
@@ -27,11 +28,12 @@ from carelake.plans import ingest
 from carelake.plans.entities import ENCOUNTERS, OBSERVATIONS, Entity
 from carelake.plans.silver import cleaned_columns
 from carelake.session import scratch_path
-from carelake.streaming.sinks import BatchTable, file_stream, run_until_caught_up
+from carelake.streaming.sinks import BatchTable, file_stream, run_until_caught_up, start_catching_up, wait_until_caught_up
 
 
-def silver_schema(entity: Entity) -> T.StructType:
-    return T.StructType([T.StructField(c, T.DataType.fromDDL(entity.silver_type(c))) for c in entity.silver_columns])
+def silver_schema(entity: Entity, columns: tuple[str, ...] | None = None) -> T.StructType:
+    """The schema of the silver table, or of some of its columns."""
+    return T.StructType([T.StructField(c, T.DataType.fromDDL(entity.silver_type(c))) for c in columns or entity.silver_columns])
 
 
 @dataclass(frozen=True)
@@ -60,11 +62,17 @@ def newly_seen(stream: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return seen.filter("first = last").select(*keys, *[F.col(f"row.{c}").alias(c) for c in others])
 
 
-def keep_first_arrivals(spark: SparkSession, source: str, entity: Entity, sink: BatchTable, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Append the first usable arrival of every id to ``sink``, cleaned like the silver table."""
+def start_first_arrivals(spark: SparkSession, source: str, entity: Entity, sink: BatchTable, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start to append the first usable arrival of every id to ``sink``, cleaned like the silver table."""
     rows = require_not_null(cleaned_columns(file_stream(spark, source, max_files_per_trigger), entity), entity.required)
     order = ["landed_at", *[c for c in entity.survivor_order if c != "landed_at"]]
-    run_until_caught_up(newly_seen(rows, [entity.key], order), sink.write, checkpoint, "update")
+    return start_catching_up(newly_seen(rows, [entity.key], order), sink.write, checkpoint, "update")
+
+
+def keep_first_arrivals(spark: SparkSession, source: str, entity: Entity, sink: BatchTable, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Append the first usable arrival of every id that landed so far to ``sink``."""
+    wait_until_caught_up(start_first_arrivals(spark, source, entity, sink, checkpoint, max_files_per_trigger))
 
 
 END_BATCH, END_TIME = 2 ** 31, dt.datetime(2200, 1, 1)  # pandas ends in 2262
@@ -144,6 +152,8 @@ def stream_abnormal_heart_rate_alerts(spark: SparkSession, source: str, state: S
 
 # ---------------------------------------------------------------- readings by unit
 
+READING_COLUMNS = ("observation_id", "encounter_id", "observation_code", "observation_value", "effective_time", "landed_at")
+STAY_COLUMNS = ("encounter_id", "hospital_unit", "landed_at")
 UNIT_READING_SCHEMA = T.StructType([
     T.StructField("observation_id", T.StringType()), T.StructField("encounter_id", T.StringType()), T.StructField("hospital_unit", T.StringType()),
     T.StructField("observation_code", T.StringType()), T.StructField("observation_value", T.DoubleType()),
@@ -154,20 +164,22 @@ def stream_readings_by_unit(spark: SparkSession, observations: str, encounters:
                             end_of_input: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Readings with the hospital unit of their stay, whichever of the two lands first.
 
-    The first arrivals of both are joined as streams; they match if they landed at most ``within_days`` apart. A reading
+    The first arrivals of both are found side by side and joined as streams; they match if they landed at most ``within_days`` apart. A reading
     waits that long for its stay and then goes to the side output, see ``readings_without_stay``. ``end_of_input`` says that
     nothing will land any more, and sends all waiting readings there. Returns all matched readings so far.
     """
-    readings, stays = state.table("readings", silver_schema(OBSERVATIONS)), state.table("stays", silver_schema(ENCOUNTERS))
+    readings = state.table("readings", silver_schema(OBSERVATIONS, READING_COLUMNS))
+    stays = state.table("stays", silver_schema(ENCOUNTERS, STAY_COLUMNS))
     matched, alone = state.table("matched", UNIT_READING_SCHEMA), state.table("without_stay", UNIT_READING_SCHEMA)
-    keep_first_arrivals(spark, observations, OBSERVATIONS, readings, state.checkpoint("readings"), max_files_per_trigger)
-    keep_first_arrivals(spark, encounters, ENCOUNTERS, stays, state.checkpoint("stays"), max_files_per_trigger)
+    wait_until_caught_up(
+        start_first_arrivals(spark, observations, OBSERVATIONS, readings, state.checkpoint("readings"), max_files_per_trigger),
+        start_first_arrivals(spark, encounters, ENCOUNTERS, stays, state.checkpoint("stays"), max_files_per_trigger))
     if end_of_input:
         end_stream(spark, readings, "observation_id")
         end_stream(spark, stays, "encounter_id")
 
     left = arrival_stream(spark, readings, "read_at", disorder).select(
-        "observation_id", "encounter_id", "observation_code", "observation_value", "effective_time", "landed_at", "read_at")
+        *READING_COLUMNS, "read_at")
     right = arrival_stream(spark, stays, "stay_at", disorder).select(
         F.col("encounter_id").alias("stay_id"), "hospital_unit", F.col("landed_at").alias("stay_landed_at"), "stay_at")
     near = F.expr(f"encounter_id = stay_id AND read_at BETWEEN stay_at - INTERVAL {within_days} DAYS AND stay_at + INTERVAL {within_days} DAYS")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from carelake.sources.files import path_exists
 
@@ -38,18 +39,32 @@ class BatchTable:
         return df if before is None else df.filter(F.col("batch_id") < F.lit(before))
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now through ``handler(batch_df, batch_id)``, then stop.
+def start_catching_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
+    """Start to process everything available now through ``handler(batch_df, batch_id)``.
 
     Progress is kept in ``checkpoint``; running again resumes after the last
     committed batch.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    return writer.start()
+
+
+def wait_until_caught_up(*queries: StreamingQuery) -> None:
+    """Wait for streams that run side by side; if one fails, the others are stopped."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+            if query.exception():
+                raise query.exception()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+    """Process everything available now, then stop; see ``start_catching_up``."""
+    wait_until_caught_up(start_catching_up(stream, handler, checkpoint, output_mode))
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 
 from carelake.streaming import clinical as sc
+from carelake.streaming.sinks import BatchTable
 
 OBS_COLS = ("observation_id string, patient_id string, encounter_id string, observation_code string, "
             "observation_value string, unit string, effective_time string, abnormal_flag string, "
@@ -121,6 +123,22 @@ def test_readings_meet_their_stay_in_either_order_and_across_a_restart(spark, st
     assert sorted(r.observation_id for r in sc.readings_without_stay(spark, state).collect()) == ["O3", "O4", "O6"]
 
 
+def test_first_readings_and_first_stays_are_found_side_by_side(spark, monkeypatch):
+    landed, folders = dt.datetime(2026, 3, 1, 9), [tempfile.mkdtemp(prefix="carelake-stream-") for _ in range(2)]
+    _land(spark, folders[0], [[("O1", "P1", "E1", "spo2", "97", "%", "2026-03-01T08:30:00", "False", "f0", landed)]], OBS_COLS)
+    _land(spark, folders[1], [[("E1", "P1", "DR1", "inpatient", "2026-03-01T08:00:00", None, "ICU", "f0", landed)]], ENC_COLS)
+    both, write = threading.Barrier(2, timeout=60), BatchTable.write
+
+    def write_together(table, df, batch_id):
+        if table.path.endswith(("/readings", "/stays")):
+            both.wait()
+        write(table, df, batch_id)
+
+    monkeypatch.setattr(BatchTable, "write", write_together)
+    found = sc.stream_readings_by_unit(spark, *folders, sc.StreamState(tempfile.mkdtemp(prefix="carelake-state-"))).collect()
+    assert [(r.observation_id, r.hospital_unit) for r in found] == [("O1", "ICU")]
+
+
 def test_admission_stream_counts_distinct_on_time(spark):
     cols = ("encounter_id string, patient_id string, provider_id string, encounter_type string, admit_time string, "
             "discharge_time string, hospital_unit string, source_file string, landed_at timestamp_ntz")

@@ -102,5 +102,5 @@ def linked_components(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFra
         return parts
     placed = open_nodes.join(sets, "node")
     if as_set:
-        placed = placed.withColumn("items", as_set(F.col("items")))
+        placed = stored(placed.withColumn("items", as_set(F.col("items"))), "open-sets")
     return connected_components(links_between_parts(placed, sets, links, min_percent, as_set=as_set), "a", "b")

@@ -20,11 +20,15 @@ SHINGLE_CHARS = 12
 SHORT, LONG = 96, 128
 # Sets of up to FEW shingles are looked up by single ones, those of at least ENOUGH by bands.
 ENOUGH, FEW = 12, 15
+# Twenty characters after one of three letters. A line with MANY such passages is first looked up by the LEAST of them in hash order.
+PASSAGE = "(?s)[dlu](?=(.{20}))"
+MANY, LEAST = 6, 5
 
 
 def plain_line(line: Column) -> Column:
     """A line in lower case, with single spaces and none at its ends."""
-    return F.trim(F.regexp_replace(F.lower(line), " {2,}", " "))
+    lower = F.lower(line)
+    return F.trim(F.when(F.contains(lower, F.lit("  ")), F.regexp_replace(lower, " {2,}", " ")).otherwise(lower))
 
 
 def shingles(plain: Column, step: str = ".") -> Column:
@@ -76,19 +80,34 @@ def line_buckets(line: Column, min_percent: int) -> Column:
     return once(plain_line(line), both)
 
 
+def least_passages(line: Column) -> Column:
+    """The passages by which a line is first looked up, as hashes: ``least``, and ``short`` if they are too few to rely on.
+
+    Similar lines have most passages in common, so hardly ever are the first few of one in hash order all missing among those of the other.
+    """
+    found = F.array_distinct(F.transform(F.regexp_extract_all(plain_line(line), F.lit(PASSAGE), 1), lambda passage: F.xxhash64(passage)))
+    return once(F.sort_array(found), lambda every: F.struct(F.slice(every, 1, LEAST).alias("least"), (F.size(every) < MANY).alias("short")))
+
+
 def lines_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Lines that hold more than white space: doc_id, doc_key, line_no, line and the line's hash ``node``."""
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("doc_key"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
     return lines.filter(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64(F.rtrim("line")))
 
 
-def similar_lines(lines: DataFrame, banded: DataFrame, min_percent: int) -> DataFrame:
-    """Components of similar, not equal lines: (node, component)."""
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        return lines.select("node", "line").join(nodes, "node").groupBy("node").agg(F.min(plain_line(F.col("line"))).alias("items"))
+def similar_lines(lines: DataFrame, marked: DataFrame, min_percent: int) -> DataFrame:
+    """Components of similar, not equal lines: (node, component).
 
-    buckets = banded.select("node", F.explode("buckets").alias("bucket"))
-    return linked_components(buckets, texts_of, min_percent, shingles)
+    Lines that share no passage with a different one need no shingles, unless they are short or a lower similarity is asked for.
+    """
+    always = marked.filter(F.col("passages.short") | F.lit(min_percent < MIN_PERCENT)).select("node")
+    passages = marked.select("node", F.explode("passages.least").alias("passage"))
+    shared = passages.groupBy("passage").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("passage")
+    nodes = passages.join(shared, "passage").select("node").union(always).distinct()
+    texts = stored(lines.select("node", "line").join(nodes, "node").groupBy("node").agg(F.min(plain_line(F.col("line"))).alias("items")), "line-texts")
+    # The outer form, as the other has Spark compute all buckets a second time to leave out empty arrays.
+    buckets = stored(texts.select("node", F.explode_outer(line_buckets(F.col("items"), min_percent)).alias("bucket")), "line-buckets")
+    return linked_components(buckets, lambda some: texts.join(some, "node"), min_percent, shingles)
 
 
 def dedupe_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,9 +118,9 @@ def dedupe_lines(docs: DataFrame, min_percent: int = MIN_PERCENT, doc_id: str =
     Rows equal in doc_id and text count as one document. All columns keep their names and order.
     """
     lines = lines_of(docs, doc_id, text)
-    banded = stored(lines.withColumn("buckets", line_buckets(F.col("line"), min_percent)).drop("line"), "line-buckets")
-    parts = similar_lines(lines, banded, min_percent)
-    grouped = banded.drop("buckets").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    marked = stored(lines.withColumn("passages", least_passages(F.col("line"))).drop("line"), "line-passages")
+    parts = similar_lines(lines, marked, min_percent)
+    grouped = marked.drop("passages").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     place = F.struct(F.col("doc_id").isNull().alias("n"), F.col("doc_id").alias("d"), F.col("doc_key").alias("k"), F.col("line_no").alias("l"))
     first = grouped.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last").drop("last")
     repeated = grouped.join(first, "part").filter((F.col("doc_key") != F.col("first.k")) | (F.col("line_no") != F.col("first.l")))

@@ -7,7 +7,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from carelake.llm.line_dedup import dedupe_lines, line_buckets
+from carelake.llm import line_dedup
+from carelake.llm.line_dedup import dedupe_lines, least_passages, line_buckets
 
 
 def shingles(line):
@@ -97,3 +98,38 @@ def test_similar_lines_of_every_length_share_a_bucket(spark):
     shares = spark.createDataFrame(pairs, "size int, a string, b string").groupBy("size").agg(F.avg(met).alias("share")).collect()
     assert {r["size"] for r in shares} >= {14, 15, 16, 100, 250}
     assert all(r.share >= (1 if r.size <= 26 else 0.95) for r in shares), shares
+
+
+def test_similar_lines_share_one_of_their_least_passages(spark):
+    # Made-up lines of words, each with a copy in which some words differ.
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choice("aabcdeeefghiiklmnooprstu") for _ in range(draw.randint(2, 9)))
+    pairs = []
+    while len(pairs) < 1500:
+        line = [word() for _ in range(draw.choice([12, 20, 35, 60, 120]))]
+        other = [word() if draw.random() < 0.05 else w for w in line]
+        a, b = shingles(" ".join(line)), shingles(" ".join(other))
+        if a != b and len(a & b) >= 0.75 * len(a | b):
+            pairs.append((" ".join(line), " ".join(other)))
+    looks = spark.createDataFrame(pairs, "a string, b string").select(least_passages(F.col("a")).alias("a"), least_passages(F.col("b")).alias("b"))
+    met = looks.select(((F.col("a.short") & F.col("b.short")) | F.arrays_overlap("a.least", "b.least")).cast("int").alias("met"))
+    assert met.agg(F.avg("met")).first()[0] >= 0.995
+
+
+def test_only_lines_with_a_common_passage_are_looked_up_by_shingles(spark, monkeypatch):
+    draw = random.Random(12)
+    lines = [" ".join("".join(draw.choice("abdehilnorstu") for _ in range(6)) for _ in range(40)) for _ in range(100)]
+    looked_up = []
+    kept = line_dedup.stored
+
+    def watched(df, label):
+        table = kept(df, label)
+        if label == "line-texts":
+            looked_up.extend(r["items"] for r in table.collect())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    near = lines[0] + " more"
+    docs = spark.createDataFrame(list(enumerate([*lines, near])), "doc_id long, text string")
+    assert {r.doc_id for r in dedupe_lines(docs).collect() if not r.text} == {100}
+    assert sorted(looked_up) == sorted([lines[0], near])
